@@ -162,3 +162,40 @@ def rsi_export(spark: SparkSession, data_dir: str, symbols=DEFAULT_ALLOW, target
     if target is not None:
         store.export_csv_by(out, target, by=["symbol", "interval"], order=["open_time"], bom=True)
     return out
+
+
+# Bar series whose resume point is tracked: (market, interval).
+TRACKED_SERIES = [("spot", "1h"), ("spot", "1m"), ("spot", "15m"), ("spot", "1d"), ("perp", "1h")]
+
+
+def resume_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (market, interval, symbol): the latest stored bar and the time the
+    next download starts (one interval later); per symbol for trades, the
+    latest trade time. Every symbol resumes on its own.
+
+    The latest closed bar does not depend on which copy of a bar wins, so the
+    conflict rules are skipped and only open times are scanned.
+    """
+    from marketfold.functions.times import interval_seconds, plus_seconds
+    from marketfold.sources.klines import closed_at_fetch, decode_positional_bars
+    resp = tables.kline_responses(spark, data_dir)
+    cond = None
+    for m, iv in TRACKED_SERIES:
+        c = (F.col("market") == m) & (F.col("interval") == iv)
+        cond = c if cond is None else cond | c
+    bars = closed_at_fetch(decode_positional_bars(resp.filter(cond)))
+    last = bars.groupBy("market", "interval", "symbol").agg(F.max("open_time").alias("last_time"))
+    last = last.withColumn("resume_at", plus_seconds("last_time", interval_seconds("interval")))
+    trades = tables.spot_trades(spark, data_dir, ["symbol", "trade_time"]).groupBy("symbol").agg(
+        F.max("trade_time").alias("last_time"))
+    trades = trades.select(F.lit("spot").alias("market"), F.lit("trade").alias("interval"), "symbol",
+                           "last_time", F.col("last_time").alias("resume_at"))
+    return last.select("market", "interval", "symbol", "last_time", "resume_at").unionByName(trades)
+
+
+def missing_bar_ranges(spark: SparkSession, data_dir: str, as_of="2025-11-10 00:00:00", chunk: int = 900) -> DataFrame:
+    """Per symbol, the hourly bars after the latest stored one up to the last
+    bar closed by ``as_of``, in request-sized chunks."""
+    from marketfold.operators.ranges import missing_bar_chunks
+    last = hourly_bar_update(spark, data_dir).groupBy("symbol").agg(F.max("open_time").alias("last_open"))
+    return missing_bar_chunks(last, as_of, 3600, chunk)
