@@ -141,3 +141,19 @@ def export_csv_by(df: DataFrame, target: str, by: Sequence[str], order: Sequence
         order = [BOM + o if o == first else o for o in order]
     out = out.repartition(*parts).sortWithinPartitions(*parts, *order)
     _csv_writer(out).mode("errorifexists").partitionBy(*parts).csv(target)
+
+
+def merge_stored_wins(spark: SparkSession, new: DataFrame, target: str, key: Sequence[str],
+                      sort_by: Sequence[str] | None = None) -> None:
+    """Merge ``new`` into an unpartitioned table: stored rows win on ``key``.
+    The merged rows are checkpointed first, so the old files are no longer
+    read when the table is overwritten sorted by ``sort_by``."""
+    sort_by = list(sort_by or key)
+    stored = read_if_exists(spark, target)
+    if stored is None:
+        compact(new, target, by=sort_by)
+        return
+    fresh = new.join(stored.select(*key), list(key), "left_anti")
+    merged = _checkpointed(spark, stored.select(*new.columns).unionByName(fresh))
+    (merged.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+        .write.mode("overwrite").parquet(target))
