@@ -157,3 +157,39 @@ def merge_stored_wins(spark: SparkSession, new: DataFrame, target: str, key: Seq
     merged = _checkpointed(spark, stored.select(*new.columns).unionByName(fresh))
     (merged.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
         .write.mode("overwrite").parquet(target))
+
+
+def write_feather_by(df: DataFrame, target: str, by: str = "date") -> DataFrame:
+    """One Feather file per value of ``by`` under ``target/<by>=<value>/``,
+    written by pyarrow inside the tasks (one task holds one value's rows).
+    Returns one row per written file."""
+    import pyarrow as pa
+
+    cols = [c for c in df.columns if c != by]
+
+    def write(batches):
+        import pyarrow.compute as pc
+        import pyarrow.feather as feather
+        import pyarrow.fs as pafs
+        groups: dict = {}
+        for b in batches:
+            t = pa.Table.from_batches([b])
+            for k in pc.unique(t.column(by)).to_pylist():
+                groups.setdefault(k, []).append(t.filter(pc.equal(t.column(by), k)).select(cols))
+        fs, root = pafs.FileSystem.from_uri(target if "://" in target else "file://" + target)
+        out_paths, out_keys, out_rows = [], [], []
+        for k, parts in groups.items():
+            table = pa.concat_tables(parts)
+            folder = f"{root}/{by}={k}"
+            fs.create_dir(folder, recursive=True)
+            path = f"{folder}/part-{uuid.uuid4().hex}.feather"
+            with fs.open_output_stream(path) as sink:
+                feather.write_feather(table, sink)
+            out_paths.append(path)
+            out_keys.append(str(k))
+            out_rows.append(table.num_rows)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(out_keys, pa.string()), pa.array(out_paths, pa.string()), pa.array(out_rows, pa.int64())],
+            names=[by, "path", "rows"])
+
+    return df.repartition(by).mapInArrow(write, f"{by} string, path string, rows long")
