@@ -71,7 +71,7 @@ def upsert_by_day(spark: SparkSession, new: DataFrame, target: str, key: Sequenc
         return
     old = _touched(stored.select(*cols), new, partition_by).withColumn("_src", F.lit(0))
     merged = old.unionByName(new.withColumn("_src", F.lit(1)))
-    order = [F.col("_src").asc()] if first_wins else [F.col("_src").desc()]
+    order = [F.col("_src")] if first_wins else [-F.col("_src")]
     one = first_arrival(merged, key, order).drop("_src")
     write_by_day(_checkpointed(spark, one), target, partition_by, sort_by=key)
 
