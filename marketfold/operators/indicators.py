@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, DoubleType, IntegerType, LongType, StructField, StructType,
+    BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
 from marketfold.functions.parse import PRICE
@@ -131,14 +131,14 @@ def _replay(x: np.ndarray, alpha: float, period: int, seeded: bool, y: float, n:
 
 
 SUMMARY_SCHEMA = StructType([
-    StructField("_key", LongType()), StructField("_blk", LongType()), StructField("_s", IntegerType()),
+    StructField("_key", StringType()), StructField("_blk", LongType()), StructField("_s", IntegerType()),
     StructField("rows", LongType()), StructField("nn", LongType()), StructField("lead", LongType()),
     StructField("trail", LongType()), StructField("x_first", DoubleType()),
     StructField("a", DoubleType()), StructField("b", DoubleType()),
 ])
 
 STATE_SCHEMA = StructType([
-    StructField("_key", LongType()), StructField("_blk", LongType()), StructField("_s", IntegerType()),
+    StructField("_key", StringType()), StructField("_blk", LongType()), StructField("_s", IntegerType()),
     StructField("seeded", BooleanType()), StructField("y", DoubleType()),
     StructField("n", LongType()), StructField("k", LongType()),
 ])
@@ -157,8 +157,10 @@ def recursive_means(df: DataFrame, series: dict, key: str = "symbol", order: str
     specs = [(series[n][0], 1.0 / series[n][1], int(series[n][1])) for n in names]
     values = list(dict.fromkeys(v for v, _, _ in specs))
 
-    # Hash the key to a long so the summary schemas stay fixed.
-    keyed = df.withColumn("_key", F.xxhash64(F.col(key)))
+    keyed = df.withColumn("_key", F.col(key))
+    key_type = df.schema[key].dataType
+    summary_schema = StructType([StructField("_key", key_type)] + SUMMARY_SCHEMA.fields[1:])
+    state_schema = StructType([StructField("_key", key_type)] + STATE_SCHEMA.fields[1:])
     slim = keyed.select("_key", block, order, *[F.col(v).cast("double").alias(f"_v{i}") for i, v in enumerate(values)])
     vidx = {v: i for i, v in enumerate(values)}
 
@@ -167,8 +169,8 @@ def recursive_means(df: DataFrame, series: dict, key: str = "symbol", order: str
         rows = []
         for s, (v, alpha, _p) in enumerate(specs):
             x = pdf[f"_v{vidx[v]}"].to_numpy(dtype="float64", na_value=np.nan)
-            rows.append((int(pdf["_key"].iat[0]), int(pdf[block].iat[0]), s, *_summarise(x, alpha)))
-        return pd.DataFrame(rows, columns=SUMMARY_SCHEMA.fieldNames())
+            rows.append((pdf["_key"].iat[0], int(pdf[block].iat[0]), s, *_summarise(x, alpha)))
+        return pd.DataFrame(rows, columns=summary_schema.fieldNames())
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -190,10 +192,10 @@ def recursive_means(df: DataFrame, series: dict, key: str = "symbol", order: str
                 y = a * y1 + b
                 n += int(nn)
                 k = int(trail)
-        return pd.DataFrame(out, columns=STATE_SCHEMA.fieldNames())
+        return pd.DataFrame(out, columns=state_schema.fieldNames())
 
-    summaries = slim.groupBy("_key", block).applyInPandas(summarise, SUMMARY_SCHEMA)
-    states = summaries.groupBy("_key").applyInPandas(fold, STATE_SCHEMA)
+    summaries = slim.groupBy("_key", block).applyInPandas(summarise, summary_schema)
+    states = summaries.groupBy("_key").applyInPandas(fold, state_schema)
 
     out_schema = StructType(keyed.schema.fields + [StructField(n, DoubleType()) for n in names])
 

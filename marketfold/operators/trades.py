@@ -28,6 +28,22 @@ def trades_first_arrival(stored: DataFrame, tz: str = LOCAL_TZ, keep=()) -> Data
     return one.select(*TRADE_COLUMNS, *keep, local_date("trade_time", tz).alias("date"))
 
 
+def first_arrival_in_range(stored: DataFrame, start, end, tz: str = LOCAL_TZ) -> DataFrame:
+    """The deduplicated trades whose (first-copy) time lies in [start, end].
+
+    Copies of one trade may carry different times, so the range cannot be
+    applied before deduplication. Instead the range (pushed down to the scan)
+    picks the candidate keys -- every key with any copy in range -- and only
+    those keys' copies are deduplicated; the exact range is applied after.
+    The key set is small for a narrow range, so Spark can broadcast it.
+    """
+    s, e = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    t = F.col("trade_time")
+    keys = stored.filter((s < e) & t.between(s, e)).select("symbol", "trade_id").distinct()
+    candidates = stored.join(keys, ["symbol", "trade_id"], "left_semi")
+    return trades_first_arrival(candidates, tz).filter(t.between(s, e))
+
+
 def slice_time_range(trades: DataFrame, start, end, tz: str = LOCAL_TZ) -> DataFrame:
     """Trades with ``start <= trade_time <= end``; ``start >= end`` gives none.
 

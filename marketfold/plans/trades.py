@@ -42,13 +42,35 @@ def filter_symbols(spark: SparkSession, data_dir: str, allow=T.DEFAULT_ALLOW) ->
 def slice_time_range(spark: SparkSession, data_dir: str, start="2025-11-04 00:00:00",
                      end="2025-11-04 12:00:00") -> DataFrame:
     """Trades with start <= trade_time <= end, and their local date."""
-    return T.slice_time_range(_dedup(spark, data_dir), start, end).select(*STORED_TRADE_COLUMNS)
+    return T.first_arrival_in_range(tables.spot_trades(spark, data_dir), start, end).select(*STORED_TRADE_COLUMNS)
+
+
+def _offset(tz: str):
+    """A fixed ``+HH:MM`` / ``-HH:MM`` zone as a timedelta."""
+    import datetime as dt
+    sign = -1 if tz.startswith("-") else 1
+    hh, mm = (int(x) for x in tz.lstrip("+-").split(":"))
+    return sign * dt.timedelta(hours=hh, minutes=mm)
+
+
+def _local_day_bounds(day, tz):
+    """First and last instant (UTC text, microseconds) of a local date."""
+    import datetime as dt
+    start = dt.datetime.combine(dt.date.fromisoformat(str(day)), dt.time()) - _offset(tz)
+    end = start + dt.timedelta(days=1) - dt.timedelta(microseconds=1)
+    return start.isoformat(sep=" "), end.isoformat(sep=" ")
 
 
 def local_day_trades(spark: SparkSession, data_dir: str, day="2025-11-04", as_of=None, tz=LOCAL_TZ) -> DataFrame:
-    """Trades of one local date, or of the local day before ``as_of``."""
-    d = F.date_sub(local_date(F.lit(as_of).cast("timestamp"), tz), 1) if as_of else F.lit(day).cast("date")
-    return _dedup(spark, data_dir, tz).filter(F.col("date") == d).select(*STORED_TRADE_COLUMNS)
+    """Trades of one local date, or of the local day before ``as_of`` (UTC).
+    The day becomes an instant range, so the time filter reaches the scan."""
+    if as_of:
+        import datetime as dt
+        local_now = dt.datetime.fromisoformat(str(as_of)) + _offset(tz)
+        day = (local_now.date() - dt.timedelta(days=1)).isoformat()
+    start, end = _local_day_bounds(day, tz)
+    out = T.first_arrival_in_range(tables.spot_trades(spark, data_dir), start, end, tz)
+    return out.filter(F.col("date") == F.lit(day).cast("date")).select(*STORED_TRADE_COLUMNS)
 
 
 def trades_from_id(spark: SparkSession, data_dir: str, symbol="BTCUSDT", from_id: int = 0) -> DataFrame:
@@ -111,7 +133,7 @@ def trade_range_download(spark: SparkSession, data_dir: str, start="2025-11-03 0
     """All deduplicated trades in a closed range. With ``target`` the rows are
     appended as one new batch; ``trade_range_checks`` gives the coverage
     flags and ID jumps of the same rows."""
-    out = T.slice_time_range(_dedup(spark, data_dir), start, end).select(*STORED_TRADE_COLUMNS)
+    out = T.first_arrival_in_range(tables.spot_trades(spark, data_dir), start, end).select(*STORED_TRADE_COLUMNS)
     if target is not None:
         store.append_batch(out, target)
     return out
@@ -202,14 +224,23 @@ def time_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_count_24h(spark: SparkSession, data_dir: str, as_of="2025-11-09 00:00:00") -> DataFrame:
-    """Trades per symbol in the 24 hours up to ``as_of``."""
-    return A.trade_count_window(_dedup(spark, data_dir), as_of)
+    """Trades per symbol in the 24 hours up to ``as_of``; every stored
+    symbol appears, with zero when it has no trade in the window."""
+    import datetime as dt
+    end = dt.datetime.fromisoformat(str(as_of))
+    start = end - dt.timedelta(days=1)
+    stored = tables.spot_trades(spark, data_dir)
+    window = T.first_arrival_in_range(stored, start.isoformat(sep=" "), end.isoformat(sep=" "))
+    counts = A.trade_count_window(window, as_of)
+    symbols = stored.select("symbol").distinct()
+    return symbols.join(counts, "symbol", "left").select(
+        "symbol", F.coalesce(F.col("trades"), F.lit(0)).cast("bigint").alias("trades"))
 
 
 def coverage_check(spark: SparkSession, data_dir: str, start="2025-11-03 00:00:00",
                    end="2025-11-05 23:59:59.999") -> DataFrame:
     """Missing head or tail of the trades against a requested range."""
-    return A.coverage_check(_dedup(spark, data_dir), start, end)
+    return A.coverage_check(T.first_arrival_in_range(tables.spot_trades(spark, data_dir), start, end), start, end)
 
 
 def day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

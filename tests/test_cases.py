@@ -293,3 +293,15 @@ def test_upsert_rules(spark, scratch):
         store.upsert_by_day(spark, new, path, ["symbol", "open_time"], first_wins=first_wins)
         got = {(r.symbol, r.open_time.day): r.close for r in spark.read.parquet(path).collect()}
         assert got == {("X", 1): Decimal(expect), ("Y", 1): Decimal(5), ("X", 2): Decimal(7)}
+
+
+def test_local_day_from_as_of(spark):
+    import os
+    from marketfold.plans import trades as jobs
+    from tests.conftest import data_dir
+    d = data_dir("sf0.01")
+    # 2025-11-05 00:30 UTC is 08:30 local on 11-05, so "yesterday" is 11-04.
+    a = jobs.local_day_trades(spark, d, as_of="2025-11-05 00:30:00")
+    b = jobs.local_day_trades(spark, d, day="2025-11-04")
+    assert a.count() == b.count() > 0
+    assert os.path.isdir(d)
