@@ -74,52 +74,34 @@ def _typed_built(df: DataFrame) -> DataFrame:
     )
 
 
-def minute_bars_from_trades(trades: DataFrame) -> DataFrame:
-    """One-minute OHLCV bars from trades (rows with null price ignored).
-
-    Open and close are the prices of the lowest and highest trade ID. The
-    group key includes the minute, so a busy symbol spreads over many tasks,
-    and the partial aggregate runs before the shuffle.
-    """
-    t = trades.filter(F.col("price").isNotNull())
-    out = t.groupBy("symbol", floor_to("trade_time", 60).alias("open_time")).agg(*_bar_aggs())
-    return _typed_built(out.withColumn("interval", F.lit("1m")))
-
-
-def rollup_built(minute: DataFrame, interval: str) -> DataFrame:
-    """Coarser bars from finer built bars; open and close follow trade IDs so
-    the result equals bars built directly from the trades."""
-    secs = INTERVAL_SECONDS[interval]
-    out = minute.groupBy("symbol", floor_to("open_time", secs).alias("open_time")).agg(
-        F.min_by("open", "first_trade_id").alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", "last_trade_id").alias("close"),
-        F.sum("volume").alias("volume"),
-        F.sum("quote_volume").alias("quote_volume"),
-        F.sum("trade_count").alias("trade_count"),
-        F.sum("taker_buy_volume").alias("taker_buy_volume"),
-        F.sum("taker_buy_quote_volume").alias("taker_buy_quote_volume"),
-        F.min("first_trade_id").alias("first_trade_id"),
-        F.max("last_trade_id").alias("last_trade_id"),
-    )
-    return _typed_built(out.withColumn("interval", F.lit(interval)))
+def _interval_buckets(ts: str, intervals: Sequence[str]):
+    """One (interval, open_time) struct per interval for a timestamp column."""
+    return F.explode(F.array(*[
+        F.struct(F.lit(iv).alias("interval"), floor_to(ts, INTERVAL_SECONDS[iv]).alias("open_time"))
+        for iv in intervals
+    ]))
 
 
 def build_bars(trades: DataFrame, intervals: Sequence[str] = ("1m", "15m", "1h", "1d")) -> DataFrame:
     """UTC-aligned OHLCV bars at each interval, for all symbols at once.
 
-    Trades are aggregated once into minute bars; the coarser intervals are
-    rolled up from those, which is exact and reads the trades a single time.
+    Rows with null price are ignored. Open and close are the prices of the
+    lowest and highest trade ID. Each trade is tagged with its bar at every
+    interval and one aggregation builds all of them: one scan, one shuffle,
+    and the partial aggregate runs before it. The group key holds the bar
+    time, so a busy symbol spreads over many tasks.
     """
-    minute = minute_bars_from_trades(trades)
-    parts = []
-    for iv in intervals:
-        parts.append(minute if iv == "1m" else rollup_built(minute, iv))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*BUILT_COLUMNS)
+    t = trades.filter(F.col("price").isNotNull()).select(
+        "symbol", "trade_id", "price", "qty", "quote_qty", "is_buyer_maker",
+        _interval_buckets("trade_time", intervals).alias("_b"))
+    out = t.groupBy("symbol", F.col("_b.interval").alias("interval"), F.col("_b.open_time").alias("open_time")).agg(
+        *_bar_aggs())
+    return _typed_built(out).select(*BUILT_COLUMNS)
+
+
+def minute_bars_from_trades(trades: DataFrame) -> DataFrame:
+    """One-minute OHLCV bars from trades."""
+    return build_bars(trades, ["1m"])
 
 
 ROLLUP_COLUMNS = [
@@ -129,34 +111,29 @@ ROLLUP_COLUMNS = [
 
 
 def rollup_bars(finer: DataFrame, intervals: Sequence[str] = ("15m", "1h", "1d")) -> DataFrame:
-    """Coarser bars from stored finer bars: open of the earliest bar, close of
-    the latest, extremes and sums; ``close_time = open_time + interval - 1 ms``."""
-    parts = []
-    for iv in intervals:
-        secs = INTERVAL_SECONDS[iv]
-        agg = finer.groupBy("symbol", floor_to("open_time", secs).alias("open_time")).agg(
-            F.min_by("open", "open_time").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "open_time").alias("close"),
-            F.sum("volume").alias("volume"),
-            F.sum("quote_volume").alias("quote_volume"),
-            F.sum("trade_count").alias("trade_count"),
-            F.sum("taker_buy_volume").alias("taker_buy_volume"),
-            F.sum("taker_buy_quote_volume").alias("taker_buy_quote_volume"),
-        )
-        parts.append(agg.select(
-            "symbol", "open_time",
-            *[F.col(c).cast(PRICE).alias(c) for c in ("open", "high", "low", "close")],
-            F.col("volume").cast(QTY).alias("volume"),
-            plus_micros("open_time", secs * 1_000_000 - 1000).alias("close_time"),
-            F.col("quote_volume").cast(QTY).alias("quote_volume"),
-            F.col("trade_count").cast("bigint").alias("trade_count"),
-            F.col("taker_buy_volume").cast(QTY).alias("taker_buy_volume"),
-            F.col("taker_buy_quote_volume").cast(QTY).alias("taker_buy_quote_volume"),
-            F.lit(iv).alias("interval"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Coarser bars from stored finer bars in one aggregation: open of the
+    earliest bar, close of the latest, extremes and sums;
+    ``close_time = open_time + interval - 1 ms``."""
+    b = finer.select("*", _interval_buckets("open_time", intervals).alias("_b"))
+    agg = b.groupBy("symbol", F.col("_b.interval").alias("interval"), F.col("_b.open_time").alias("_open")).agg(
+        F.min_by("open", "open_time").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "open_time").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("quote_volume").alias("quote_volume"),
+        F.sum("trade_count").alias("trade_count"),
+        F.sum("taker_buy_volume").alias("taker_buy_volume"),
+        F.sum("taker_buy_quote_volume").alias("taker_buy_quote_volume"),
+    )
+    return agg.select(
+        "symbol", F.col("_open").alias("open_time"),
+        *[F.col(c).cast(PRICE).alias(c) for c in ("open", "high", "low", "close")],
+        F.col("volume").cast(QTY).alias("volume"),
+        plus_micros(F.col("_open"), interval_seconds("interval").cast("bigint") * 1_000_000 - 1000).alias("close_time"),
+        F.col("quote_volume").cast(QTY).alias("quote_volume"),
+        F.col("trade_count").cast("bigint").alias("trade_count"),
+        F.col("taker_buy_volume").cast(QTY).alias("taker_buy_volume"),
+        F.col("taker_buy_quote_volume").cast(QTY).alias("taker_buy_quote_volume"),
+        "interval",
+    )

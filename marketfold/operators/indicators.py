@@ -12,7 +12,7 @@ bars and scanned in three steps:
    order to get the state entering every block;
 3. per (symbol, block): replay the block from its incoming state.
 
-Steps 1 and 3 are grouped by the same key, so the rows are shuffled once.
+The input is materialised once (checkpoint) because steps 1 and 3 both read it.
 Within one block the replay follows the recursion step by step; across blocks
 only the affine composition differs from a sequential run (by rounding).
 """
@@ -31,6 +31,7 @@ from pyspark.sql.types import (
 
 from marketfold.functions.parse import PRICE
 from marketfold.functions.times import INTERVAL_SECONDS
+from marketfold.session import materialize
 
 # Upper bound on bars per block for a series of unique open times.
 BLOCK_BARS = 8192
@@ -157,7 +158,7 @@ def recursive_means(df: DataFrame, series: dict, key: str = "symbol", order: str
     specs = [(series[n][0], 1.0 / series[n][1], int(series[n][1])) for n in names]
     values = list(dict.fromkeys(v for v, _, _ in specs))
 
-    keyed = df.withColumn("_key", F.col(key))
+    keyed = materialize(df.withColumn("_key", F.col(key)))
     key_type = df.schema[key].dataType
     summary_schema = StructType([StructField("_key", key_type)] + SUMMARY_SCHEMA.fields[1:])
     state_schema = StructType([StructField("_key", key_type)] + STATE_SCHEMA.fields[1:])

@@ -11,6 +11,7 @@ from marketfold.operators import reconcile as R
 from marketfold.operators.bars import build_bars
 from marketfold.operators.trades import trades_first_arrival
 from marketfold.plans.bars import hourly_bar_update
+from marketfold.session import materialize
 from marketfold.sources import archive, tables
 
 
@@ -18,19 +19,25 @@ def _trades(spark, data_dir) -> DataFrame:
     return trades_first_arrival(tables.spot_trades(spark, data_dir))
 
 
+def _lookup_trades(spark, data_dir) -> DataFrame:
+    """The deduplicated trades a lookup scans more than once, materialised."""
+    t = _trades(spark, data_dir).select("symbol", "trade_id", "trade_time", "price", "qty")
+    return materialize(t)
+
+
 def trade_id_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per probe, the first trade at or after its target time."""
-    return J.forward_asof(_trades(spark, data_dir), tables.probes(spark, data_dir))
+    return J.forward_asof(_lookup_trades(spark, data_dir), tables.probes(spark, data_dir))
 
 
 def nearest_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per probe, the trade closest in time (ties to the lower ID)."""
-    return J.nearest(_trades(spark, data_dir), tables.probes(spark, data_dir))
+    return J.nearest(_lookup_trades(spark, data_dir), tables.probes(spark, data_dir))
 
 
 def trades_around_time(spark: SparkSession, data_dir: str, before: int = 5, after: int = 5) -> DataFrame:
     """Per probe, the before + after + 1 nearest trades with signed offsets."""
-    return J.around(_trades(spark, data_dir), tables.probes(spark, data_dir), before, after)
+    return J.around(_lookup_trades(spark, data_dir), tables.probes(spark, data_dir), before, after)
 
 
 def _matched(spark, data_dir) -> DataFrame:

@@ -35,3 +35,14 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared work folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it from there.
+
+    Used where one result feeds several branches of a plan, so the upstream
+    work (decoding, deduplication) runs once, and the lineage is cut at a
+    reliable copy that survives the loss of executors.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
