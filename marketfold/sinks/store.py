@@ -33,13 +33,19 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _clustered(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
+    """Range-partition by (partition columns, sort keys) and sort: a busy day
+    is split over several tasks, each writing a contiguous sorted key range,
+    instead of one task per day."""
+    if sort_by:
+        return df.repartitionByRange(*partition_by, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
+    return df.repartition(*partition_by)
+
+
 def write_by_day(df: DataFrame, target: str, partition_by: Sequence[str] = ("date",),
                  sort_by: Sequence[str] = ()) -> None:
     """Replace exactly the partitions present in ``df``; others are kept."""
-    out = df.repartition(*partition_by)
-    if sort_by:
-        out = out.sortWithinPartitions(*partition_by, *sort_by)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_clustered(df, partition_by, sort_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by).parquet(target))
 
 
@@ -90,10 +96,7 @@ def append_new_keys(spark: SparkSession, new: DataFrame, target: str, key: Seque
         old_keys = _touched(stored.select(*key, *partition_by), new, partition_by)
         fresh = new.join(old_keys, [*key, *partition_by], "left_anti")
     fresh = _checkpointed(spark, fresh)
-    out = fresh.repartition(*partition_by)
-    if sort_by:
-        out = out.sortWithinPartitions(*partition_by, *sort_by)
-    out.write.mode("append").partitionBy(*partition_by).parquet(target)
+    _clustered(fresh, partition_by, sort_by).write.mode("append").partitionBy(*partition_by).parquet(target)
     return fresh
 
 
