@@ -63,12 +63,13 @@ def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def upsert_by_day(spark: SparkSession, new: DataFrame, target: str, key: Sequence[str],
-                  first_wins: bool, partition_by: Sequence[str] = ("date",)) -> None:
+                  first_wins, partition_by: Sequence[str] = ("date",)) -> None:
     """Merge ``new`` into the touched partitions of ``target`` on ``key``.
 
     ``first_wins`` keeps stored rows over new ones (one-minute bars); else the
-    new row replaces the stored one. Other keys of a touched partition are
-    carried over. Re-running with the same rows changes nothing.
+    new row replaces the stored one. It may be a boolean column computed from
+    the key (a rule per series). Other keys of a touched partition are carried
+    over. Re-running with the same rows changes nothing.
     """
     cols = new.columns
     stored = read_if_exists(spark, target)
@@ -77,7 +78,10 @@ def upsert_by_day(spark: SparkSession, new: DataFrame, target: str, key: Sequenc
         return
     old = _touched(stored.select(*cols), new, partition_by).withColumn("_src", F.lit(0))
     merged = old.unionByName(new.withColumn("_src", F.lit(1)))
-    order = [F.col("_src")] if first_wins else [-F.col("_src")]
+    if isinstance(first_wins, bool):
+        order = [F.col("_src")] if first_wins else [-F.col("_src")]
+    else:
+        order = [F.when(first_wins, F.col("_src")).otherwise(-F.col("_src"))]
     one = first_arrival(merged, key, order).drop("_src")
     write_by_day(_checkpointed(spark, one), target, partition_by, sort_by=key)
 

@@ -305,3 +305,19 @@ def test_local_day_from_as_of(spark):
     b = jobs.local_day_trades(spark, d, day="2025-11-04")
     assert a.count() == b.count() > 0
     assert os.path.isdir(d)
+
+
+def test_upsert_with_rule_per_series(spark, scratch):
+    cols = "market string, interval string, symbol string, open_time timestamp, close decimal(18,8), date date"
+    key = ["market", "interval", "symbol", "open_time"]
+    rule = (F.col("market") == "spot") & (F.col("interval") == "1m")
+    d = dt.date(2025, 1, 1)
+    old = spark.createDataFrame([("spot", "1m", "X", ts(2025, 1, 1), Decimal(10), d),
+                                 ("spot", "1h", "X", ts(2025, 1, 1), Decimal(10), d)], cols)
+    new = spark.createDataFrame([("spot", "1m", "X", ts(2025, 1, 1), Decimal(11), d),
+                                 ("spot", "1h", "X", ts(2025, 1, 1), Decimal(11), d)], cols)
+    path = f"{scratch}/bars"
+    store.upsert_by_day(spark, old, path, key, first_wins=rule, partition_by=["market", "interval", "date"])
+    store.upsert_by_day(spark, new, path, key, first_wins=rule, partition_by=["market", "interval", "date"])
+    got = {r.interval: r.close for r in spark.read.parquet(path).collect()}
+    assert got == {"1m": Decimal(10), "1h": Decimal(11)}
