@@ -321,3 +321,26 @@ def test_upsert_with_rule_per_series(spark, scratch):
     store.upsert_by_day(spark, new, path, key, first_wins=rule, partition_by=["market", "interval", "date"])
     got = {r.interval: r.close for r in spark.read.parquet(path).collect()}
     assert got == {"1m": Decimal(10), "1h": Decimal(11)}
+
+
+def test_spot_trade_pages_round_trip(spark):
+    """Trades turned into landed pages (one page per stored batch) decode back
+    to the same rows."""
+    from marketfold.sources.market import SPOT_TRADE_COLUMNS, decode_spot_trades
+    from marketfold.sources import tables
+    from tests.compare import assert_same, spark_rows
+    from tests.conftest import data_dir
+    stored = tables.spot_trades(spark, data_dir("sf0.001"))
+    item = F.struct(
+        F.col("trade_id").alias("id"), F.col("price").cast("string").alias("price"),
+        F.col("qty").cast("string").alias("qty"), F.col("quote_qty").cast("string").alias("quoteQty"),
+        F.unix_millis("trade_time").alias("time"), F.col("is_buyer_maker").alias("isBuyerMaker"),
+        F.col("is_best_match").alias("isBestMatch"))
+    pages = stored.groupBy("batch", "symbol", "fetched_at").agg(
+        F.to_json(F.sort_array(F.collect_list(F.struct("pos", item.alias("it")))).getField("it")).alias("payload"))
+    pages = pages.select(F.xxhash64("batch").alias("response_id"), F.lit("trades").alias("endpoint"),
+                         "symbol", "fetched_at", "payload")
+    got = decode_spot_trades(pages).select(*SPOT_TRADE_COLUMNS)
+    exp = stored.select(*SPOT_TRADE_COLUMNS, F.unix_millis("trade_time")).withColumn(
+        "trade_time", F.timestamp_millis(F.unix_millis("trade_time"))).select(*SPOT_TRADE_COLUMNS)
+    assert_same(spark_rows(got), spark_rows(exp), "spot pages")
