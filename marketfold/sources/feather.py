@@ -28,13 +28,22 @@ def _read_table(content: bytes):
 
 
 def infer_schema(spark: SparkSession, folder: str, name_glob: str = "*.feather") -> StructType:
-    """Schema of the first readable file in name order (read on the driver;
-    only one file)."""
+    """Schema of the first file in name order. A task reads the file and only
+    its serialized schema (a few bytes) comes back to the driver."""
     from pyspark.sql.pandas.types import from_arrow_schema
-    rows = _files(spark, folder, name_glob).select("path", "content").orderBy("path").limit(1).collect()
-    if not rows:
+
+    def schema_of(batches):
+        for batch in batches:
+            for content in batch.column("content").to_pylist():
+                blob = _read_table(content).schema.serialize().to_pybytes()
+                yield pa.RecordBatch.from_arrays([pa.array([blob], pa.binary())], names=["schema"])
+
+    paths = _files(spark, folder, name_glob).select("path").orderBy("path").limit(1).collect()
+    if not paths:
         raise FileNotFoundError(f"no files matching {name_glob} under {folder}")
-    return from_arrow_schema(_read_table(bytes(rows[0]["content"])).schema)
+    one = spark.read.format("binaryFile").load(paths[0]["path"]).select("content")
+    rows = one.mapInArrow(schema_of, "schema binary").collect()
+    return from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(bytes(rows[0]["schema"]))))
 
 
 def scan_feather(spark: SparkSession, folder: str, schema: StructType | None = None,
