@@ -61,9 +61,13 @@ def test_stream_bar_upserts_equals_batch_updates(spark, scratch):
     assert_same(spark_rows(opt, bar_jobs.OPTION_BAR_COLUMNS), spark_rows(bar_jobs.option_bar_update(spark, SF)), "option")
 
 
-def test_stream_closed_bars_equals_batch_bars_before_watermark(spark, scratch):
-    got = streams.stream_closed_bars(spark, SF, target=f"{scratch}/b", checkpoint=f"{scratch}/c")
-    t = trades.trades_first_arrival(spark, SF)
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_stream_closed_bars_equals_batch_bars_before_watermark(spark, scratch, sf):
+    d = data_dir(sf)
+    got = streams.stream_closed_bars(spark, d, target=f"{scratch}/b", checkpoint=f"{scratch}/c")
+    again = streams.stream_closed_bars(spark, d, target=f"{scratch}/b", checkpoint=f"{scratch}/c")
+    assert again.count() == got.count()
+    t = trades.trades_first_arrival(spark, d)
     wm = t.agg(F.max("trade_time")).first()[0]
     exp = build_bars(t, ["1m"]).filter(
         F.col("open_time") + F.expr("INTERVAL 1 MINUTE") <= F.lit(wm) - F.expr("INTERVAL 10 MINUTES"))
