@@ -3,8 +3,10 @@
 Trades and probes are unioned and scanned in time order inside
 (symbol, time bucket) windows with a running ``last(..., ignorenulls)``;
 probes that find no trade inside their bucket take the edge trade of the
-nearest non-empty bucket from a per-bucket table. A busy symbol is spread over
-its buckets, and no pairs of probes and trades are ever formed.
+nearest non-empty bucket from a per-bucket table. Only buckets that hold a
+probe are sorted; the rest of the trades feed a partial aggregation. A busy
+symbol is spread over its buckets, and no pairs of probes and trades are ever
+formed.
 """
 
 from __future__ import annotations
@@ -27,11 +29,16 @@ def asof(trades: DataFrame, probes: DataFrame, forward: bool = True, bucket_seco
     time at or after the target (``forward``) or the largest time at or
     before it; among trades of that time the lowest ID. Adds ``trade_id``
     and ``trade_time`` (null when there is none)."""
-    t = trades.select("symbol", F.lit(None).cast("bigint").alias("probe_id"), F.col("trade_time").alias("_t"),
-                      "trade_id", F.lit(0).alias("_kind"))
     p = probes.select("symbol", "probe_id", F.col("target_time").alias("_t"),
                       F.lit(None).cast("bigint").alias("trade_id"), F.lit(1).alias("_kind"))
-    u = t.unionByName(p).withColumn("_bk", _bucket("_t", bucket_seconds))
+    p = p.withColumn("_bk", _bucket("_t", bucket_seconds))
+    # Only buckets holding a probe are scanned trade by trade; the semi join
+    # against their (small, distinct) keys keeps the sort off the rest.
+    t = trades.select("symbol", F.lit(None).cast("bigint").alias("probe_id"), F.col("trade_time").alias("_t"),
+                      "trade_id", F.lit(0).alias("_kind"))
+    probe_buckets = p.select("symbol", "_bk").distinct()
+    t = t.withColumn("_bk", _bucket("_t", bucket_seconds)).join(probe_buckets, ["symbol", "_bk"], "left_semi")
+    u = t.unionByName(p)
     time_order = F.col("_t").desc() if forward else F.col("_t").asc()
     # Trades of the probe's own time come before it; the lowest ID comes last.
     w = (Window.partitionBy("symbol", "_bk").orderBy(time_order, F.col("_kind").asc(), F.col("trade_id").desc())
@@ -49,8 +56,9 @@ def asof(trades: DataFrame, probes: DataFrame, forward: bool = True, bucket_seco
         edge = tb.groupBy("symbol", "_bk").agg(e).select(
             "symbol", "_bk", F.struct(F.col("_e.trade_time").alias("trade_time"),
                                       (-F.col("_e.neg_id")).alias("trade_id")).alias("_e"))
-    need = scanned.filter(F.col("_m").isNull()).select("symbol", "_bk").distinct()
-    marks = need.select("symbol", "_bk", F.lit(None).cast(edge.schema["_e"].dataType).alias("_e"), F.lit(1).alias("_mk"))
+    # Every probe bucket gets a fill value (used only where the scan found
+    # none), so the scan itself is not evaluated a second time.
+    marks = probe_buckets.select("symbol", "_bk", F.lit(None).cast(edge.schema["_e"].dataType).alias("_e"), F.lit(1).alias("_mk"))
     seq = edge.withColumn("_mk", F.lit(0)).unionByName(marks)
     bucket_order = F.col("_bk").desc() if forward else F.col("_bk").asc()
     w2 = Window.partitionBy("symbol").orderBy(bucket_order, F.col("_mk").desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -89,18 +97,30 @@ def nearest(trades: DataFrame, probes: DataFrame, bucket_seconds: int = BUCKET_S
     return out.select("probe_id", "symbol", "target_time", "trade_id", diff_ms.alias("diff_ms"))
 
 
-def with_sequence(trades: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def _bucket_table(trades: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Per (symbol, non-empty bucket): ``_ord``, its 1-based rank among the
+    symbol's non-empty buckets, and ``_base``, the number of trades in earlier
+    buckets. One row per bucket, so its per-symbol window stays small."""
+    counts = trades.withColumn("_bk", _bucket("trade_time", bucket_seconds)).groupBy("symbol", "_bk").agg(
+        F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("symbol").orderBy("_bk")
+    return counts.select(
+        "symbol", "_bk", F.row_number().over(w).alias("_ord"),
+        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"))
+
+
+def with_sequence(trades: DataFrame, bucket_seconds: int = BUCKET_SECONDS, buckets: DataFrame | None = None,
+                  only: DataFrame | None = None) -> DataFrame:
     """Adds ``seq``: the 1-based position of each trade in (trade_time,
     trade_id) order within its symbol, from per-bucket row numbers plus the
-    counts of earlier buckets."""
+    counts of earlier buckets. ``only`` (symbol, _bk) restricts the output
+    to those buckets, so the numbering sorts only them."""
+    base = buckets if buckets is not None else _bucket_table(trades, bucket_seconds)
     b = trades.withColumn("_bk", _bucket("trade_time", bucket_seconds))
-    counts = b.groupBy("symbol", "_bk").agg(F.count(F.lit(1)).alias("_n"))
-    base = counts.select(
-        "symbol", "_bk",
-        F.coalesce(F.sum("_n").over(Window.partitionBy("symbol").orderBy("_bk")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"))
+    if only is not None:
+        b = b.join(only, ["symbol", "_bk"], "left_semi")
     w = Window.partitionBy("symbol", "_bk").orderBy("trade_time", "trade_id")
-    return (b.join(base, ["symbol", "_bk"], "left")
+    return (b.join(base.select("symbol", "_bk", "_base"), ["symbol", "_bk"], "left")
              .withColumn("seq", (F.col("_base") + F.row_number().over(w)).cast("bigint"))
              .drop("_base", "_bk"))
 
@@ -113,11 +133,19 @@ def around(trades: DataFrame, probes: DataFrame, before: int = 5, after: int = 5
 
     The k nearest lie among the k trades from the forward match onward and
     the k before it in (time, ID) order, so each probe equi-joins 2k
-    positions of the numbered trades.
+    positions of the numbered trades; only trades of buckets near a match
+    are numbered.
     """
     k = before + after + 1
-    numbered = with_sequence(trades.select("symbol", "trade_id", "trade_time", "price", "qty"), bucket_seconds)
+    slim = trades.select("symbol", "trade_id", "trade_time", "price", "qty")
     fw = asof(trades, probes, True, bucket_seconds).filter(F.col("trade_id").isNotNull())
+    # Every non-empty bucket holds a trade, so the 2k positions around a match
+    # lie within k non-empty buckets on either side of the match's bucket.
+    buckets = _bucket_table(slim, bucket_seconds)
+    at = fw.select("symbol", _bucket("trade_time", bucket_seconds).alias("_bk")).distinct().join(
+        buckets, ["symbol", "_bk"]).select("symbol", F.explode(F.sequence(F.col("_ord") - k, F.col("_ord") + k)).alias("_ord"))
+    near_buckets = at.distinct().join(buckets, ["symbol", "_ord"]).select("symbol", "_bk")
+    numbered = with_sequence(slim, bucket_seconds, buckets, near_buckets)
     start = fw.join(numbered.select("symbol", "trade_id", F.col("seq").alias("_s0")), ["symbol", "trade_id"])
     cand = start.select("probe_id", "symbol", "target_time",
                         F.explode(F.sequence(F.col("_s0") - k, F.col("_s0") + k - 1)).alias("seq"))

@@ -28,7 +28,7 @@ def spark():
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marketfold-test-work-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketfold-test-work-"))
     yield s
 
 
