@@ -17,12 +17,19 @@ FORMATS = ("csv", "feather", "parquet")
 CSV_MICROS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def write_dataset(df: DataFrame, target: str, fmt: str, by: str = "date") -> None:
-    """Write ``df`` in ``fmt`` with one file set per value of ``by``."""
+def write_dataset(df: DataFrame, target: str, fmt: str, by: str = "date", order=None) -> None:
+    """Write ``df`` in ``fmt`` in one folder per value of ``by``.
+
+    With ``order`` the rows are range-partitioned and sorted by
+    ``(by, *order)``, so a busy value is split over several tasks and files
+    instead of landing in one; without it each task writes what it holds."""
+    if order:
+        keys = [by, *order]
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     if fmt == "parquet":
-        df.repartition(by).write.mode("errorifexists").partitionBy(by).parquet(target)
+        df.write.mode("errorifexists").partitionBy(by).parquet(target)
     elif fmt == "csv":
-        (df.repartition(by).write.mode("errorifexists").partitionBy(by).option("header", True)
+        (df.write.mode("errorifexists").partitionBy(by).option("header", True)
            .option("timestampFormat", CSV_MICROS).csv(target))
     elif fmt == "feather":
         store.write_feather_by(df, target, by).count()
@@ -49,10 +56,11 @@ def round_trip_differences(original: DataFrame, back: DataFrame) -> DataFrame:
     return original.exceptAll(back).unionByName(back.exceptAll(original))
 
 
-def convert_dataset(spark: SparkSession, df: DataFrame, target: str, fmt: str, schema: StructType) -> DataFrame:
+def convert_dataset(spark: SparkSession, df: DataFrame, target: str, fmt: str, schema: StructType,
+                    order=None) -> DataFrame:
     """Write ``df`` as ``fmt`` and read it back; fails when the round trip
     loses or changes any row."""
-    write_dataset(df, target, fmt)
+    write_dataset(df, target, fmt, order=order)
     back = read_dataset(spark, target, fmt, schema)
     bad = round_trip_differences(df.select(*schema.fieldNames()), back).limit(1).count()
     if bad:
@@ -65,7 +73,7 @@ def dataset_conversion(spark: SparkSession, data_dir: str, fmt: str = "feather",
     file set per local date, and read back after a round-trip check."""
     bars = hourly_bar_update(spark, data_dir).select(*STORED_BAR_COLUMNS)
     target = target or fresh_path(spark, f"hourly-bars-{fmt}")
-    return convert_dataset(spark, bars, target, fmt, schemas.STORED_BARS)
+    return convert_dataset(spark, bars, target, fmt, schemas.STORED_BARS, order=("open_time", "symbol"))
 
 
 def read_legacy_trades(spark: SparkSession, folder: str, symbol: str | None = None, fetched_at=None) -> DataFrame:

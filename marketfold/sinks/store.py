@@ -167,36 +167,49 @@ def merge_stored_wins(spark: SparkSession, new: DataFrame, target: str, key: Seq
 
 
 def write_feather_by(df: DataFrame, target: str, by: str = "date") -> DataFrame:
-    """One Feather file per value of ``by`` under ``target/<by>=<value>/``,
-    written by pyarrow inside the tasks (one task holds one value's rows).
-    Returns one row per written file."""
+    """Feather files under ``target/<by>=<value>/``, written by pyarrow inside
+    the tasks. Each task streams its batches into one file per value it
+    holds, so memory stays at one batch and a busy value is spread over as
+    many tasks (and files) as hold its rows. Returns one row per file."""
     import pyarrow as pa
 
     cols = [c for c in df.columns if c != by]
+    # File names depend on the run and the partition only, so a retried task
+    # overwrites its lost attempt's files instead of adding copies.
+    run = uuid.uuid4().hex[:12]
 
     def write(batches):
         import pyarrow.compute as pc
-        import pyarrow.feather as feather
         import pyarrow.fs as pafs
-        groups: dict = {}
-        for b in batches:
-            t = pa.Table.from_batches([b])
-            for k in pc.unique(t.column(by)).to_pylist():
-                groups.setdefault(k, []).append(t.filter(pc.equal(t.column(by), k)).select(cols))
+        from pyspark import TaskContext
+        pid = TaskContext.get().partitionId()
         fs, root = pafs.FileSystem.from_uri(target if "://" in target else "file://" + target)
-        out_paths, out_keys, out_rows = [], [], []
-        for k, parts in groups.items():
-            table = pa.concat_tables(parts)
-            folder = f"{root}/{by}={k}"
-            fs.create_dir(folder, recursive=True)
-            path = f"{folder}/part-{uuid.uuid4().hex}.feather"
-            with fs.open_output_stream(path) as sink:
-                feather.write_feather(table, sink)
-            out_paths.append(path)
-            out_keys.append(str(k))
-            out_rows.append(table.num_rows)
+        open_files: dict = {}
+        options = pa.ipc.IpcWriteOptions(compression="lz4")
+        try:
+            for b in batches:
+                t = pa.Table.from_batches([b])
+                for k in pc.unique(t.column(by)).to_pylist():
+                    part = t.filter(pc.equal(t.column(by), k) if k is not None else pc.is_null(t.column(by)))
+                    part = part.select(cols)
+                    if k not in open_files:
+                        folder = f"{root}/{by}={k}"
+                        fs.create_dir(folder, recursive=True)
+                        path = f"{folder}/part-{pid:05d}-{run}.feather"
+                        sink = fs.open_output_stream(path)
+                        open_files[k] = [path, sink, pa.ipc.new_file(sink, part.schema, options=options), 0]
+                    entry = open_files[k]
+                    entry[2].write_table(part)
+                    entry[3] += part.num_rows
+        finally:
+            for _path, sink, writer, _n in open_files.values():
+                writer.close()
+                sink.close()
+        keys = list(open_files)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(out_keys, pa.string()), pa.array(out_paths, pa.string()), pa.array(out_rows, pa.int64())],
+            [pa.array([str(k) for k in keys], pa.string()),
+             pa.array([open_files[k][0] for k in keys], pa.string()),
+             pa.array([open_files[k][3] for k in keys], pa.int64())],
             names=[by, "path", "rows"])
 
-    return df.repartition(by).mapInArrow(write, f"{by} string, path string, rows long")
+    return df.mapInArrow(write, f"{by} string, path string, rows long")
