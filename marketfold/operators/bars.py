@@ -99,6 +99,26 @@ def build_bars(trades: DataFrame, intervals: Sequence[str] = ("1m", "15m", "1h",
     return _typed_built(out).select(*BUILT_COLUMNS)
 
 
+VWAP_COLUMNS = ["symbol", "interval", "open_time", "volume", "quote_volume", "trade_count", "vwap"]
+
+
+def vwap_bars(trades: DataFrame, intervals: Sequence[str] = ("1m", "15m", "1h", "1d")) -> DataFrame:
+    """Volume-weighted average price per symbol and UTC-aligned bar: the
+    bar's quote volume over its volume (exact decimal sums, the ratio as a
+    double; null when the volume is zero). Rows with null price are ignored,
+    as in ``build_bars``; like it, one aggregation serves every interval."""
+    t = trades.filter(F.col("price").isNotNull()).select(
+        "symbol", "qty", "quote_qty", _interval_buckets("trade_time", intervals).alias("_b"))
+    out = t.groupBy("symbol", F.col("_b.interval").alias("interval"), F.col("_b.open_time").alias("open_time")).agg(
+        F.sum("qty").alias("volume"), F.sum("quote_qty").alias("quote_volume"),
+        F.count(F.lit(1)).alias("trade_count"))
+    vwap = F.when(F.col("volume") != 0, F.col("quote_volume").cast("double") / F.col("volume").cast("double"))
+    return out.select(
+        "symbol", "interval", "open_time", F.col("volume").cast(QTY).alias("volume"),
+        F.col("quote_volume").cast(QTY).alias("quote_volume"), F.col("trade_count").cast("bigint").alias("trade_count"),
+        vwap.alias("vwap"))
+
+
 def minute_bars_from_trades(trades: DataFrame) -> DataFrame:
     """One-minute OHLCV bars from trades."""
     return build_bars(trades, ["1m"])

@@ -107,6 +107,13 @@ def build_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.build_bars(trades)
 
 
+def trade_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume-weighted average price per symbol at 1m, 15m, 1h and 1d from
+    the deduplicated trades, the companion of ``build_bars``."""
+    trades = trades_first_arrival(tables.spot_trades(spark, data_dir))
+    return B.vwap_bars(trades)
+
+
 def rollup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """15m, 1h and 1d bars rolled up from the stored one-minute bars."""
     return B.rollup_bars(minute_bar_update(spark, data_dir))

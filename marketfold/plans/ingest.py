@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from marketfold.functions.times import LOCAL_TZ, local_date
 from marketfold.operators.dedup import RESPONSE_ARRIVAL, first_arrival
+from marketfold.operators.depth import book_imbalance
+from marketfold.operators.funding import daily_funding_summary
 from marketfold.sinks import store
 from marketfold.sources import archive, funding, listings, market, symbol_lists, tables
 
@@ -58,6 +60,12 @@ def depth_snapshot_capture(spark: SparkSession, data_dir: str, limit: int = 5000
     return out
 
 
+def depth_imbalance(spark: SparkSession, data_dir: str, levels: int = 10) -> DataFrame:
+    """Best bid and ask, spread, mid price and the bid/ask quantity imbalance
+    within ``levels`` levels of every captured order-book snapshot."""
+    return book_imbalance(depth_snapshot_capture(spark, data_dir), levels)
+
+
 def funding_history_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Funding history of both venues in one table; with ``target`` one CSV
     per venue and symbol, ordered by funding time, without a byte-order mark."""
@@ -110,3 +118,9 @@ def trade_archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive files with symbol, covered day, span and whole-day flag."""
     return archive.catalog(tables.archive_lines(spark, data_dir))
+
+
+def funding_summary(spark: SparkSession, data_dir: str, tz=LOCAL_TZ) -> DataFrame:
+    """Per venue, symbol and local day: how many funding entries landed, and
+    the mean, extreme, summed and latest funding rate."""
+    return daily_funding_summary(funding.funding_history(tables.funding_responses(spark, data_dir)), tz)

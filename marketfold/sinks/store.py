@@ -39,7 +39,9 @@ def _clustered(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str
     instead of one task per day."""
     if sort_by:
         return df.repartitionByRange(*partition_by, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
-    return df.repartition(*partition_by)
+    # Without sort keys a row hash splits each partition value's rows.
+    spread = F.xxhash64(*df.columns)
+    return df.repartitionByRange(*partition_by, spread).sortWithinPartitions(*partition_by)
 
 
 def write_by_day(df: DataFrame, target: str, partition_by: Sequence[str] = ("date",),

@@ -13,7 +13,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else None
     if isinstance(v, dt.datetime):
@@ -25,9 +25,20 @@ def _norm(v):
     return v
 
 
+def _sort_text(x) -> str:
+    return str(round(x, 6)) if isinstance(x, float) else str(x)
+
+
 def norm_rows(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, _sort_text(x)) for x in r))
+
+
+def _same(a, b) -> bool:
+    """Equal, with doubles equal up to summation-order noise."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
 
 
 def spark_rows(df, columns=None):
@@ -38,4 +49,5 @@ def spark_rows(df, columns=None):
 def assert_same(left: list[tuple], right: list[tuple], label: str = "") -> None:
     assert len(left) == len(right), f"{label}: {len(left)} rows vs {len(right)}"
     for i, (a, b) in enumerate(zip(left, right)):
-        assert a == b, f"{label}: row {i} differs\n  {a}\n  {b}"
+        ok = len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+        assert ok, f"{label}: row {i} differs\n  {a}\n  {b}"

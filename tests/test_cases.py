@@ -344,3 +344,64 @@ def test_spot_trade_pages_round_trip(spark):
     exp = stored.select(*SPOT_TRADE_COLUMNS, F.unix_millis("trade_time")).withColumn(
         "trade_time", F.timestamp_millis(F.unix_millis("trade_time"))).select(*SPOT_TRADE_COLUMNS)
     assert_same(spark_rows(got), spark_rows(exp), "spot pages")
+
+
+def test_vwap_bars_edges(spark):
+    from marketfold.operators.bars import vwap_bars
+    rows = [
+        ("X", 1, ts(2025, 1, 1, 0, 0, 1), Decimal("10"), Decimal("1"), Decimal("10")),
+        ("X", 2, ts(2025, 1, 1, 0, 0, 59), Decimal("20"), Decimal("3"), Decimal("60")),
+        ("X", 3, ts(2025, 1, 1, 0, 0, 30), None, Decimal("100"), Decimal("100")),   # null price: ignored
+        ("X", 4, ts(2025, 1, 1, 0, 1, 0), Decimal("5"), Decimal("0"), Decimal("0")),  # zero volume bar
+    ]
+    df = spark.createDataFrame(rows, "symbol string, trade_id bigint, trade_time timestamp, price decimal(18,8), "
+                                     "qty decimal(26,8), quote_qty decimal(26,8)")
+    got = {(r["open_time"].replace(tzinfo=None) if r["open_time"].tzinfo else r["open_time"]): r
+           for r in vwap_bars(df, ["1m"]).collect()}
+    first = got[utc(ts(2025, 1, 1, 0, 0))]
+    assert first["vwap"] == pytest.approx(17.5)
+    assert first["trade_count"] == 2 and first["volume"] == Decimal("4")
+    assert got[utc(ts(2025, 1, 1, 0, 1))]["vwap"] is None
+
+
+def test_book_imbalance_edges(spark):
+    from marketfold.operators.depth import book_imbalance
+    t1, t2 = ts(2025, 1, 1, 0), ts(2025, 1, 1, 1)
+    rows = [
+        ("X", t1, "bid", 1, Decimal("100"), Decimal("1"), 7),
+        ("X", t1, "bid", 2, Decimal("99"), Decimal("2"), 7),
+        ("X", t1, "ask", 1, Decimal("101"), Decimal("3"), 7),
+        ("X", t1, "ask", 11, Decimal("120"), Decimal("50"), 7),   # beyond the depth: left out
+        ("X", t2, "bid", 1, Decimal("100"), Decimal("2"), 8),     # no asks at all
+        ("X", t2, "bid", 2, Decimal("99"), None, 8),              # unreadable quantity
+    ]
+    df = spark.createDataFrame(rows, "symbol string, snapshot_time timestamp, side string, level int, "
+                                     "price decimal(18,8), qty decimal(26,8), last_update_id bigint")
+    got = {r["last_update_id"]: r for r in book_imbalance(df, 10).collect()}
+    a = got[7]
+    assert (a["best_bid"], a["best_ask"], a["spread"], a["mid_price"]) == (
+        Decimal("100"), Decimal("101"), Decimal("1"), Decimal("100.5"))
+    assert (a["bid_qty"], a["ask_qty"], a["imbalance"]) == (Decimal("3"), Decimal("3"), 0.0)
+    b = got[8]
+    assert b["best_ask"] is None and b["spread"] is None and b["mid_price"] is None
+    assert (b["bid_qty"], b["ask_qty"], b["imbalance"]) == (Decimal("2"), Decimal("0"), 1.0)
+
+
+def test_daily_funding_summary_edges(spark):
+    from marketfold.operators.funding import daily_funding_summary
+    rows = [
+        ("v", "X", ts(2025, 1, 1, 0), 0.0001),
+        ("v", "X", ts(2025, 1, 1, 8), None),       # blank rate: counted as an entry only
+        ("v", "X", ts(2025, 1, 1, 15, 59), 0.0003),
+        ("v", "X", ts(2025, 1, 1, 15, 59), 0.0002),  # same time: the higher rate is the latest
+        ("v", "X", ts(2025, 1, 1, 16), -0.0001),    # 00:00 local: the next day
+    ]
+    df = spark.createDataFrame(rows, "venue string, symbol string, funding_time timestamp, funding_rate double")
+    got = {r["date"]: r for r in daily_funding_summary(df).collect()}
+    d1 = got[dt.date(2025, 1, 1)]
+    assert (d1["entries"], d1["rates"]) == (4, 3)
+    assert d1["mean_rate"] == pytest.approx(0.0002)
+    assert (d1["min_rate"], d1["max_rate"], d1["last_rate"]) == (0.0001, 0.0003, 0.0003)
+    assert d1["total_rate"] == pytest.approx(0.0006)
+    d2 = got[dt.date(2025, 1, 2)]
+    assert (d2["entries"], d2["rates"], d2["last_rate"]) == (1, 1, -0.0001)
