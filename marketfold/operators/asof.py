@@ -138,6 +138,7 @@ def around(trades: DataFrame, probes: DataFrame, before: int = 5, after: int = 5
     """
     k = before + after + 1
     slim = trades.select("symbol", "trade_id", "trade_time", "price", "qty")
+    # Read twice below; Spark reuses the shuffles the two reads share.
     fw = asof(trades, probes, True, bucket_seconds).filter(F.col("trade_id").isNotNull())
     # Every non-empty bucket holds a trade, so the 2k positions around a match
     # lie within k non-empty buckets on either side of the match's bucket.
