@@ -90,8 +90,17 @@ def parse_local_text(text, tz: str = LOCAL_TZ) -> Column:
     return F.to_utc_timestamp(wall, tz)
 
 
+# Epoch milliseconds of 0001-01-01 and of the end of 9999-12-31 (UTC): the
+# range a timestamp column can carry; values beyond it read as null.
+MIN_EPOCH_MS = -62135596800000
+MAX_EPOCH_MS = 253402300799999
+
+
 def epoch_millis(ms) -> Column:
-    return F.timestamp_millis(col_(ms).cast("bigint"))
+    """Instant of an epoch-millisecond number; null when missing or outside
+    the timestamp range (junk numbers never fail the job)."""
+    v = col_(ms).cast("bigint")
+    return F.when(v.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(v))
 
 
 def epoch_any_unit(num) -> Column:
@@ -110,7 +119,8 @@ def epoch_any_unit(num) -> Column:
 
 def epoch_ms_or_us(num) -> Column:
     """Archive time: above 1e15 is microseconds, otherwise milliseconds; cut
-    to whole milliseconds."""
+    to whole milliseconds; null outside the timestamp range."""
     n = col_(num)
     us = F.when(n > F.lit(1e15), n).otherwise(n * 1000)
-    return cut_to_millis(F.timestamp_micros(F.floor(us).cast("bigint")))
+    ok = us.between(MIN_EPOCH_MS * 1000, MAX_EPOCH_MS * 1000)
+    return F.when(ok, cut_to_millis(F.timestamp_micros(F.floor(us).cast("bigint"))))

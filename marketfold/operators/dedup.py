@@ -53,7 +53,7 @@ def keep_by_rule(df: DataFrame, keys: Sequence[str], first_wins: Column, order:
 def has_millis_text(text) -> Column:
     """Wall-clock text with a '.' followed by at most three characters."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(t.rlike(r"\.[^.]{1,3}$"), F.lit(False))
+    return F.coalesce(t.rlike(r"\.[^.]{0,3}$"), F.lit(False))
 
 
 def prefer_millis(df: DataFrame, keys: Sequence[str], text: str, order: Sequence = TRADE_ARRIVAL) -> DataFrame:

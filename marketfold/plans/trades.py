@@ -198,7 +198,7 @@ def normalize_times(spark: SparkSession, data_dir: str, tz=LOCAL_TZ) -> DataFram
     from marketfold.functions.times import epoch_any_unit
     from marketfold.sources.archive import line_fields, time_number
     lines = line_fields(tables.archive_lines(spark, data_dir))
-    raw_num = F.col("_f")[4]
+    raw_num = F.get(F.col("_f"), 4)
     arch = lines.select(
         F.lit("archive_lines").alias("source"), F.col("line_id").cast("string").alias("ref"),
         raw_num.alias("raw"), epoch_any_unit(time_number(raw_num)).alias("instant"),

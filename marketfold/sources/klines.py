@@ -47,17 +47,17 @@ def decode_positional_bars(responses: DataFrame) -> DataFrame:
     i = F.col("item")
     return exploded.select(
         "market", "interval", "symbol",
-        epoch_millis(to_long(i[0])).alias("open_time"),
-        to_price(i[1]).alias("open"),
-        to_price(i[2]).alias("high"),
-        to_price(i[3]).alias("low"),
-        to_price(i[4]).alias("close"),
-        to_qty(i[5]).alias("volume"),
-        epoch_millis(to_long(i[6])).alias("close_time"),
-        to_qty(i[7]).alias("quote_volume"),
-        to_long(i[8]).alias("trade_count"),
-        to_qty(i[9]).alias("taker_buy_volume"),
-        to_qty(i[10]).alias("taker_buy_quote_volume"),
+        epoch_millis(to_long(F.get(i, 0))).alias("open_time"),
+        to_price(F.get(i, 1)).alias("open"),
+        to_price(F.get(i, 2)).alias("high"),
+        to_price(F.get(i, 3)).alias("low"),
+        to_price(F.get(i, 4)).alias("close"),
+        to_qty(F.get(i, 5)).alias("volume"),
+        epoch_millis(to_long(F.get(i, 6))).alias("close_time"),
+        to_qty(F.get(i, 7)).alias("quote_volume"),
+        to_long(F.get(i, 8)).alias("trade_count"),
+        to_qty(F.get(i, 9)).alias("taker_buy_volume"),
+        to_qty(F.get(i, 10)).alias("taker_buy_quote_volume"),
         *ARRIVAL,
     )
 

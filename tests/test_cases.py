@@ -405,3 +405,25 @@ def test_daily_funding_summary_edges(spark):
     assert d1["total_rate"] == pytest.approx(0.0006)
     d2 = got[dt.date(2025, 1, 2)]
     assert (d2["entries"], d2["rates"], d2["last_rate"]) == (1, 1, -0.0001)
+
+
+def test_short_and_out_of_range_inputs_give_nulls(spark):
+    from marketfold.functions.times import epoch_millis, epoch_ms_or_us
+    from marketfold.sources.klines import decode_positional_bars
+    # Made-up junk values for the test: a short line and numbers beyond any timestamp.
+    lines = spark.createDataFrame(
+        [(1, "XUSDT-trades-2025-01-01.csv", 1, "5,1.0"),
+         (2, "XUSDT-trades-2025-01-01.csv", 2, "6,1.0,1,1,99999999999999999999,true,true")],
+        "line_id bigint, file_name string, line_no bigint, line string")
+    got = {r["line_id"]: r for r in archive.parse_lines(lines).collect()}
+    assert got[1]["trade_id"] == 5 and got[1]["qty"] is None
+    assert got[2]["trade_time"] is None
+    nums = spark.createDataFrame([(9223372036854775807,), (1735689600000,)], "v bigint")
+    out = [r[0] for r in nums.select(epoch_millis("v")).collect()]
+    assert out[0] is None and out[1] is not None
+    assert nums.select(epoch_ms_or_us(F.col("v").cast("decimal(24,3)") * 1000)).collect()[0][0] is None
+    resp = spark.createDataFrame(
+        [("spot", "1h", "X", ts(2025, 1, 2), 1, '[[1735689600000, "1"]]')],
+        "market string, interval string, symbol string, fetched_at timestamp, response_id bigint, payload string")
+    bars_ = decode_positional_bars(resp).collect()
+    assert len(bars_) == 1 and bars_[0]["open"] == Decimal("1") and bars_[0]["close"] is None
