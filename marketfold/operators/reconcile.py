@@ -21,7 +21,7 @@ def archive_side(archive_trades: DataFrame) -> DataFrame:
     a = archive_trades.filter(F.col("trade_id").isNotNull())
     w = Window.partitionBy("symbol", "trade_id").orderBy("line_id")
     one = a.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-    day = F.to_date(F.regexp_extract("file_name", DAILY_NAME, 2), "yyyy-MM-dd")
+    day = F.try_to_date(F.regexp_extract("file_name", DAILY_NAME, 2), "yyyy-MM-dd")
     return one.select("symbol", day.alias("day"), "trade_id", *COMPARED)
 
 

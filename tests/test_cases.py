@@ -427,3 +427,16 @@ def test_short_and_out_of_range_inputs_give_nulls(spark):
         "market string, interval string, symbol string, fetched_at timestamp, response_id bigint, payload string")
     bars_ = decode_positional_bars(resp).collect()
     assert len(bars_) == 1 and bars_[0]["open"] == Decimal("1") and bars_[0]["close"] is None
+
+
+def test_archive_names_with_impossible_dates_give_null_days(spark):
+    # Made-up file names for the test: one with an impossible calendar date.
+    lines = spark.createDataFrame(
+        [(1, "XUSDT-trades-2025-13-45.csv", 1, "5,1.0,1,1,1735689600000,true,true"),
+         (2, "XUSDT-trades-2025-01-01.csv", 1, "6,1.0,1,1,1735689600000,true,true")],
+        "line_id bigint, file_name string, line_no bigint, line string")
+    days = {r["file_name"]: r["day"] for r in archive.catalog(lines).collect()}
+    assert days["XUSDT-trades-2025-13-45.csv"] is None
+    assert days["XUSDT-trades-2025-01-01.csv"] == dt.date(2025, 1, 1)
+    side = {r["trade_id"]: r["day"] for r in reconcile.archive_side(archive.import_trades(lines)).collect()}
+    assert side == {5: None, 6: dt.date(2025, 1, 1)}
