@@ -97,63 +97,68 @@ def nearest(trades: DataFrame, probes: DataFrame, bucket_seconds: int = BUCKET_S
     return out.select("probe_id", "symbol", "target_time", "trade_id", diff_ms.alias("diff_ms"))
 
 
-def _bucket_table(trades: DataFrame, bucket_seconds: int) -> DataFrame:
-    """Per (symbol, non-empty bucket): ``_ord``, its 1-based rank among the
-    symbol's non-empty buckets, and ``_base``, the number of trades in earlier
-    buckets. One row per bucket, so its per-symbol window stays small."""
-    counts = trades.withColumn("_bk", _bucket("trade_time", bucket_seconds)).groupBy("symbol", "_bk").agg(
-        F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("symbol").orderBy("_bk")
-    return counts.select(
-        "symbol", "_bk", F.row_number().over(w).alias("_ord"),
-        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"))
-
-
-def with_sequence(trades: DataFrame, bucket_seconds: int = BUCKET_SECONDS, buckets: DataFrame | None = None,
-                  only: DataFrame | None = None) -> DataFrame:
-    """Adds ``seq``: the 1-based position of each trade in (trade_time,
-    trade_id) order within its symbol, from per-bucket row numbers plus the
-    counts of earlier buckets. ``only`` (symbol, _bk) restricts the output
-    to those buckets, so the numbering sorts only them."""
-    base = buckets if buckets is not None else _bucket_table(trades, bucket_seconds)
-    b = trades.withColumn("_bk", _bucket("trade_time", bucket_seconds))
-    if only is not None:
-        b = b.join(only, ["symbol", "_bk"], "left_semi")
-    w = Window.partitionBy("symbol", "_bk").orderBy("trade_time", "trade_id")
-    return (b.join(base.select("symbol", "_bk", "_base"), ["symbol", "_bk"], "left")
-             .withColumn("seq", (F.col("_base") + F.row_number().over(w)).cast("bigint"))
-             .drop("_base", "_bk"))
-
-
 def around(trades: DataFrame, probes: DataFrame, before: int = 5, after: int = 5,
            bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """The ``before + after + 1`` trades nearest each probe, ranked by
     (|trade_time - target|, trade_id), with the signed offset in seconds
     rounded half-even to 2 places. Probes without a forward match give none.
 
-    The k nearest lie among the k trades from the forward match onward and
-    the k before it in (time, ID) order, so each probe equi-joins 2k
-    positions of the numbered trades; only trades of buckets near a match
-    are numbered.
+    Trades are numbered per symbol in (time, ID) order from per-bucket counts
+    (``_base``, trades in earlier buckets) plus a running count inside the
+    bucket. One scan of probes with the trades of their nearby buckets gives
+    both the trade numbers and each probe's forward-match number ``s0``
+    (trades before the target, plus one). The k nearest lie among positions
+    ``s0 - k .. s0 + k - 1``, which each probe equi-joins. A non-empty bucket
+    holds at least one trade, so those positions lie within k non-empty
+    buckets on either side of the probe's bucket: only those are scanned.
     """
     k = before + after + 1
-    slim = trades.select("symbol", "trade_id", "trade_time", "price", "qty")
-    # Read twice below; Spark reuses the shuffles the two reads share.
-    fw = asof(trades, probes, True, bucket_seconds).filter(F.col("trade_id").isNotNull())
-    # Every non-empty bucket holds a trade, so the 2k positions around a match
-    # lie within k non-empty buckets on either side of the match's bucket.
-    buckets = _bucket_table(slim, bucket_seconds)
-    at = fw.select("symbol", _bucket("trade_time", bucket_seconds).alias("_bk")).distinct().join(
-        buckets, ["symbol", "_bk"]).select("symbol", F.explode(F.sequence(F.col("_ord") - k, F.col("_ord") + k)).alias("_ord"))
-    near_buckets = at.distinct().join(buckets, ["symbol", "_ord"]).select("symbol", "_bk")
-    numbered = with_sequence(slim, bucket_seconds, buckets, near_buckets)
-    start = fw.join(numbered.select("symbol", "trade_id", F.col("seq").alias("_s0")), ["symbol", "trade_id"])
-    cand = start.select("probe_id", "symbol", "target_time",
-                        F.explode(F.sequence(F.col("_s0") - k, F.col("_s0") + k - 1)).alias("seq"))
+    t = trades.select("symbol", "trade_id", "trade_time", "price", "qty").withColumn(
+        "_bk", _bucket("trade_time", bucket_seconds))
+    p = probes.select("probe_id", "symbol", "target_time").withColumn("_bk", _bucket("target_time", bucket_seconds))
+
+    # Small per-symbol table of non-empty buckets (with counts) and probe
+    # buckets (null count, ordered first within a bucket).
+    counts = t.groupBy("symbol", "_bk").agg(F.count(F.lit(1)).alias("_n"))
+    marks = p.select("symbol", "_bk").distinct().withColumn("_n", F.lit(None).cast("bigint"))
+    w = Window.partitionBy("symbol").orderBy("_bk", F.col("_n").asc_nulls_first())
+    before_row = w.rowsBetween(Window.unboundedPreceding, -1)
+    table = counts.unionByName(marks).select(
+        "symbol", "_bk", "_n",
+        F.count("_n").over(before_row).alias("_o"),
+        F.coalesce(F.sum("_n").over(before_row), F.lit(0)).alias("_base"),
+        F.sum("_n").over(Window.partitionBy("symbol")).alias("_total"))
+    buckets = table.filter(F.col("_n").isNotNull()).select(
+        "symbol", "_bk", (F.col("_o") + 1).alias("_ord"), "_base")
+    at_probe = table.filter(F.col("_n").isNull()).select("symbol", "_bk", "_o", "_base", "_total")
+    near = (at_probe.select("symbol", F.explode(F.sequence(F.col("_o") + 1 - k, F.col("_o") + 1 + k)).alias("_ord"))
+            .distinct().join(buckets, ["symbol", "_ord"]).select("symbol", "_bk"))
+
+    tn = t.join(near, ["symbol", "_bk"], "left_semi").join(buckets.select("symbol", "_bk", "_base"), ["symbol", "_bk"])
+    pn = p.join(at_probe, ["symbol", "_bk"])
+    u = (tn.select("symbol", "_bk", "_base", F.col("trade_time").alias("_t"), F.lit(1).alias("_kind"), "trade_id",
+                   "price", "qty", F.lit(None).cast("bigint").alias("probe_id"),
+                   F.lit(None).cast("bigint").alias("_total"))
+         .unionByName(pn.select("symbol", "_bk", "_base", F.col("target_time").alias("_t"), F.lit(0).alias("_kind"),
+                                F.lit(None).cast("bigint").alias("trade_id"), F.lit(None).cast(t.schema["price"].dataType)
+                                .alias("price"), F.lit(None).cast(t.schema["qty"].dataType).alias("qty"),
+                                "probe_id", "_total")))
+    # Probes sort before trades of their own time: those come at or after them.
+    ws = (Window.partitionBy("symbol", "_bk").orderBy("_t", "_kind", "trade_id")
+          .rowsBetween(Window.unboundedPreceding, 0))
+    scanned = u.withColumn("_cnt", F.sum("_kind").over(ws))
+    numbered = scanned.filter(F.col("_kind") == 1).select(
+        "symbol", (F.col("_base") + F.col("_cnt")).alias("seq"), "trade_id", F.col("_t").alias("trade_time"),
+        "price", "qty")
+    starts = scanned.filter(F.col("_kind") == 0).select(
+        "probe_id", "symbol", F.col("_t").alias("target_time"), (F.col("_base") + F.col("_cnt") + 1).alias("_s0"),
+        "_total").filter(F.col("_s0") <= F.col("_total"))
+    cand = starts.select("probe_id", "symbol", "target_time",
+                         F.explode(F.sequence(F.col("_s0") - k, F.col("_s0") + k - 1)).alias("seq"))
     j = cand.join(numbered, ["symbol", "seq"])
     dist = F.abs(_diff_micros("trade_time", "target_time"))
-    w = Window.partitionBy("probe_id").orderBy(dist, F.col("trade_id"))
-    top = j.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
+    wr = Window.partitionBy("probe_id").orderBy(dist, F.col("trade_id"))
+    top = j.withColumn("_r", F.row_number().over(wr)).filter(F.col("_r") <= k)
     secs = (_diff_micros("trade_time", "target_time").cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(26,6)")
     return top.select("probe_id", "trade_id", "trade_time", "price", "qty",
                       F.bround(secs, 2).cast("decimal(12,2)").alias("offset_s"))
