@@ -79,14 +79,58 @@ def _diff_micros(a: str, b: str):
     return F.unix_micros(F.col(a)) - F.unix_micros(F.col(b))
 
 
+def _both_ways(trades: DataFrame, probes: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Per probe, the forward match (``f_id``, ``f_t``: smallest time at or
+    after the target) and the backward match (``b_id``, ``b_t``: largest
+    time at or before it), the lowest ID among equal times, from one union
+    of probes with the trades of their buckets (two orderings over one
+    shuffle) and one per-bucket edge table for probes whose bucket has none."""
+    p = probes.select("symbol", "probe_id", F.col("target_time").alias("_t"),
+                      F.lit(None).cast("bigint").alias("trade_id"), F.lit(1).alias("_kind"))
+    p = p.withColumn("_bk", _bucket("_t", bucket_seconds))
+    probe_buckets = p.select("symbol", "_bk").distinct()
+    t = trades.select("symbol", F.lit(None).cast("bigint").alias("probe_id"), F.col("trade_time").alias("_t"),
+                      "trade_id", F.lit(0).alias("_kind"))
+    t = t.withColumn("_bk", _bucket("_t", bucket_seconds)).join(probe_buckets, ["symbol", "_bk"], "left_semi")
+    u = t.unionByName(p)
+    hit = F.when(F.col("_kind") == 0, F.struct(F.col("_t").alias("trade_time"), "trade_id"))
+    # Trades of the probe's own time come before it; the lowest ID comes last.
+    wf = (Window.partitionBy("symbol", "_bk").orderBy(F.col("_t").desc(), F.col("_kind").asc(), F.col("trade_id").desc())
+          .rowsBetween(Window.unboundedPreceding, 0))
+    wb = (Window.partitionBy("symbol", "_bk").orderBy(F.col("_t").asc(), F.col("_kind").asc(), F.col("trade_id").desc())
+          .rowsBetween(Window.unboundedPreceding, 0))
+    scanned = (u.withColumn("_f", F.last(hit, ignorenulls=True).over(wf))
+                .withColumn("_b", F.last(hit, ignorenulls=True).over(wb)).filter(F.col("_kind") == 1))
+
+    tb = trades.select("symbol", "trade_time", "trade_id").withColumn("_bk", _bucket("trade_time", bucket_seconds))
+    edge = tb.groupBy("symbol", "_bk").agg(
+        F.min(F.struct("trade_time", "trade_id")).alias("_ef"),
+        F.max(F.struct(F.col("trade_time"), (-F.col("trade_id")).alias("neg_id"))).alias("_eb"))
+    edge = edge.select("symbol", "_bk", "_ef", F.struct(F.col("_eb.trade_time").alias("trade_time"),
+                                                        (-F.col("_eb.neg_id")).alias("trade_id")).alias("_eb"))
+    struct_type = edge.schema["_ef"].dataType
+    marks = probe_buckets.select("symbol", "_bk", F.lit(None).cast(struct_type).alias("_ef"),
+                                 F.lit(None).cast(struct_type).alias("_eb"), F.lit(1).alias("_mk"))
+    seq = edge.withColumn("_mk", F.lit(0)).unionByName(marks)
+    later = Window.partitionBy("symbol").orderBy(F.col("_bk").desc(), F.col("_mk").desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("symbol").orderBy(F.col("_bk").asc(), F.col("_mk").desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    fill = (seq.withColumn("_ff", F.last("_ef", ignorenulls=True).over(later))
+               .withColumn("_fb", F.last("_eb", ignorenulls=True).over(earlier))
+               .filter(F.col("_mk") == 1).select("symbol", "_bk", "_ff", "_fb"))
+    out = scanned.join(fill, ["symbol", "_bk"], "left")
+    f = F.coalesce(F.col("_f"), F.col("_ff"))
+    b = F.coalesce(F.col("_b"), F.col("_fb"))
+    return out.select("probe_id", "symbol", F.col("_t").alias("target_time"),
+                      f["trade_id"].alias("f_id"), f["trade_time"].alias("f_t"),
+                      b["trade_id"].alias("b_id"), b["trade_time"].alias("b_t"))
+
+
 def nearest(trades: DataFrame, probes: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """The trade closest in time to each probe, ties to the lower ID; only for
     probes whose forward lookup finds a trade. ``diff_ms = trade - target``."""
-    fw = asof(trades, probes, True, bucket_seconds).select(
-        "probe_id", "symbol", "target_time", F.col("trade_id").alias("f_id"), F.col("trade_time").alias("f_t"))
-    bw = asof(trades, probes, False, bucket_seconds).select(
-        "probe_id", F.col("trade_id").alias("b_id"), F.col("trade_time").alias("b_t"))
-    j = fw.join(bw, "probe_id", "left")
+    j = _both_ways(trades, probes, bucket_seconds)
     df_ = F.abs(_diff_micros("f_t", "target_time"))
     db_ = F.abs(_diff_micros("b_t", "target_time"))
     take_b = F.col("b_id").isNotNull() & ((db_ < df_) | ((db_ == df_) & (F.col("b_id") < F.col("f_id"))))

@@ -440,3 +440,45 @@ def test_archive_names_with_impossible_dates_give_null_days(spark):
     assert days["XUSDT-trades-2025-01-01.csv"] == dt.date(2025, 1, 1)
     side = {r["trade_id"]: r["day"] for r in reconcile.archive_side(archive.import_trades(lines)).collect()}
     assert side == {5: None, 6: dt.date(2025, 1, 1)}
+
+
+@pytest.mark.parametrize("bucket", [7, 3600])
+def test_asof_lookups_match_brute_force(spark, bucket):
+    import random
+    rng = random.Random(11)
+    base = ts(2025, 1, 1)
+    trades_, tid = [], {"A": 100, "B": 5}
+    for sym in ("A", "B"):
+        sec = 0
+        for _ in range(150):
+            sec += rng.choice([0, 0, 1, 2, 5, 40])   # many shared seconds, some long gaps
+            tid[sym] += rng.choice([1, 1, 3])
+            trades_.append((sym, tid[sym], base + dt.timedelta(seconds=sec), Decimal("1"), Decimal("1")))
+    probes_ = [(i, rng.choice(["A", "B", "C"]), base + dt.timedelta(seconds=rng.randint(-20, 1500)))
+               for i in range(80)]
+    t = spark.createDataFrame(trades_, "symbol string, trade_id bigint, trade_time timestamp, "
+                                       "price decimal(18,8), qty decimal(26,8)")
+    p = spark.createDataFrame(probes_, "probe_id bigint, symbol string, target_time timestamp")
+
+    def forward(sym, at):
+        c = [(tt, i) for s, i, tt, _, _ in trades_ if s == sym and tt >= at]
+        return min(c) if c else None
+
+    def backward(sym, at):
+        c = [(tt, -i) for s, i, tt, _, _ in trades_ if s == sym and tt <= at]
+        return (max(c)[0], -max(c)[1]) if c else None
+
+    got_f = {r["probe_id"]: r["trade_id"] for r in asof.forward_asof(t, p, bucket).collect()}
+    got_n = {r["probe_id"]: r["trade_id"] for r in asof.nearest(t, p, bucket).collect()}
+    for pid, sym, at in probes_:
+        f = forward(sym, at)
+        assert got_f[pid] == (f[1] if f else None), pid
+        b = backward(sym, at)
+        if f is None:
+            want = None
+        elif b is None:
+            want = f[1]
+        else:
+            df_, db_ = abs(f[0] - at), abs(b[0] - at)
+            want = b[1] if (db_ < df_ or (db_ == df_ and b[1] < f[1])) else f[1]
+        assert got_n[pid] == want, pid
