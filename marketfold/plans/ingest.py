@@ -9,6 +9,7 @@ from marketfold.functions.times import LOCAL_TZ, local_date
 from marketfold.operators.dedup import RESPONSE_ARRIVAL, first_arrival
 from marketfold.operators.depth import book_imbalance
 from marketfold.operators.funding import daily_funding_summary
+from marketfold.operators.options import daily_option_volume
 from marketfold.sinks import store
 from marketfold.sources import archive, funding, listings, market, symbol_lists, tables
 
@@ -124,3 +125,10 @@ def funding_summary(spark: SparkSession, data_dir: str, tz=LOCAL_TZ) -> DataFram
     """Per venue, symbol and local day: how many funding entries landed, and
     the mean, extreme, summed and latest funding rate."""
     return daily_funding_summary(funding.funding_history(tables.funding_responses(spark, data_dir)), tz)
+
+
+def option_daily_volume(spark: SparkSession, data_dir: str, tz=LOCAL_TZ) -> DataFrame:
+    """Option activity per underlying, expiry, call/put and local day from
+    the deduplicated option trades: trades, contracts, premium and net
+    signed quantity."""
+    return daily_option_volume(option_trade_update(spark, data_dir), tz)

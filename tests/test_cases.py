@@ -482,3 +482,24 @@ def test_asof_lookups_match_brute_force(spark, bucket):
             df_, db_ = abs(f[0] - at), abs(b[0] - at)
             want = b[1] if (db_ < df_ or (db_ == df_ and b[1] < f[1])) else f[1]
         assert got_n[pid] == want, pid
+
+
+def test_daily_option_volume_edges(spark):
+    from marketfold.operators.options import daily_option_volume
+    rows = [
+        ("BTC-251226-115000-C", ts(2025, 11, 1, 15, 59), Decimal("0.5"), Decimal("100")),
+        ("BTC-251226-115000-C", ts(2025, 11, 1, 10), Decimal("-0.2"), Decimal("-40")),   # seller-initiated
+        ("BTC-251226-120000-C", ts(2025, 11, 1, 16), Decimal("1"), Decimal("10")),       # 00:00 local: next day
+        ("BNB-251226-900-P", ts(2025, 11, 1, 1), Decimal("2"), Decimal("4")),
+        ("BAD", ts(2025, 11, 1, 1), Decimal("1"), Decimal("1")),                          # no contract parts
+    ]
+    df = spark.createDataFrame(rows, "symbol string, trade_time timestamp, qty decimal(26,8), quote_qty decimal(26,8)")
+    got = {(r["underlying"], r["option_type"], r["date"]): r for r in daily_option_volume(df, "+08:00").collect()}
+    btc = got[("BTC", "C", dt.date(2025, 11, 1))]
+    assert (btc["trades"], btc["contracts"], btc["premium"], btc["net_qty"]) == (
+        2, Decimal("0.7"), Decimal("140"), Decimal("0.3"))
+    assert btc["expiry"] == dt.date(2025, 12, 26)
+    assert got[("BTC", "C", dt.date(2025, 11, 2))]["trades"] == 1
+    assert got[("BNBUSDT", "P", dt.date(2025, 11, 1))]["contracts"] == Decimal("2")
+    bad = got[("BAD", None, dt.date(2025, 11, 1))]
+    assert bad["expiry"] is None and bad["trades"] == 1
