@@ -4,9 +4,10 @@ Trades and probes are unioned and scanned in time order inside
 (symbol, time bucket) windows with a running ``last(..., ignorenulls)``;
 probes that find no trade inside their bucket take the edge trade of the
 nearest non-empty bucket from a per-bucket table. Only buckets that hold a
-probe are sorted; the rest of the trades feed a partial aggregation. A busy
-symbol is spread over its buckets, and no pairs of probes and trades are ever
-formed.
+probe (or, for the nearby-trade lookup, lie within k non-empty buckets of
+one) are sorted; the rest of the trades feed a partial aggregation. The
+nearest lookup takes both directions from one scan. A busy symbol is spread
+over its buckets, and no pairs of probes and trades are ever formed.
 """
 
 from __future__ import annotations
