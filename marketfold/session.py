@@ -23,13 +23,12 @@ def work_dir(spark: SparkSession) -> str:
     Jobs that must cut lineage or stage a table write beneath it. There is no
     fallback to a machine-local folder: on a cluster that would be wrong.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
+    named, current = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext.getCheckpointDir()
+    if not named and not current:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    if not current:  # Spark adds a folder of its own below the path each time it is set
+        spark.sparkContext.setCheckpointDir(named)
+    return (named or current).rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
