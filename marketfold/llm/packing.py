@@ -22,7 +22,7 @@ from marketfold.llm import tables, tokens
 
 CAPACITY = 2048
 #: Most rounds of the multiplicative weights, and how sharply prices follow what is left of a length.
-ROUNDS, RATE = 800, 0.1
+ROUNDS, RATE = 400, 0.1
 #: Prices rise a little faster than length: short pieces are worth more later, to fill sequences up.
 POWER = 1.2
 #: The share of all tokens left to the exact filling, and how full a sequence must be to be used before it.
@@ -60,6 +60,8 @@ def fractional(counts: np.ndarray, capacity: int) -> Plan:
             break
         weight = np.exp(RATE * left / np.maximum(counts, 1))
         combination = best_combination(np.where(left >= 1, worth * weight, 0.0), capacity)
+        if not combination:
+            break
         times = min(left[length] / n for length, n in combination.items())
         for length, n in combination.items():
             left[length] -= n * times
