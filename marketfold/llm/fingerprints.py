@@ -8,6 +8,8 @@ passages finds the places that changed without the texts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,43 +52,53 @@ def changed_sections(a: Column, b: Column) -> Column:
     return F.filter(numbered, lambda i: i.isNotNull())
 
 
-def following(keys: DataFrame) -> DataFrame:
-    """For distinct rows (id, version, n), the id and version of the next row by descending id; the first follows the last.
+#: Ranges of doc_id per shuffle partition; more even out the partitions.
+RANGES = 8
+
 
-    The rows are range-sorted; only the first row of each partition is looked at across partitions.
+def id_range(ids: DataFrame, n: int) -> Column:
+    """The number of the range that ``id`` falls in, of about n equally filled ones; higher ids have higher numbers.
+
+    The bounds are kept in groups, so that few comparisons find the range.
     """
-    order = [F.desc("id"), F.desc("version")]
-    placed = keys.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
-    placed = placed.withColumn("part", F.shiftright("place", 33)).checkpoint()
-    head = F.struct("id", "version")
-    heads = placed.groupBy("part").agg(F.min("place").alias("place")).join(placed.select("place", head.alias("head")), "place")
-    by_part = Window.orderBy("part")  # one row for each partition
-    heads = heads.select("part", F.coalesce(F.lead("head").over(by_part), F.first("head").over(by_part)).alias("next_head"))
-    after = F.lead(head).over(Window.partitionBy("part").orderBy("place"))
-    return placed.withColumn("after", after).join(heads, "part").select("id", "version", "n", F.coalesce("after", "next_head").alias("next"))
+    shares = [k / n for k in range(1, n)]
+    bounds = sorted(set(ids.agg(F.percentile_approx("id", shares, 10 * n).alias("at")).first()["at"] or [])) if shares else []
+    if not bounds:
+        return F.lit(0)
+    width = math.isqrt(len(bounds)) + 1
+    groups = [bounds[k : k + width] for k in range(0, len(bounds), width)]
+    below = lambda values: F.size(F.filter(values, lambda bound: bound <= F.col("id")))
+    group = below(F.array(*[F.lit(g[0]) for g in groups]))
+    within = below(F.element_at(F.array(*[F.array(*map(F.lit, g)) for g in groups]), F.greatest(group, F.lit(1))))
+    return F.greatest(group - 1, F.lit(0)) * width + within
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprints of docs (doc_id, text) and of an edited text each, with their likeness.
 
     The edited text has its last third replaced by the start of the next document by
-    descending doc_id. Null texts count as empty; repeated rows count as one document when
-    the next one is sought, and each gets the same result. A null doc_id comes last.
+    descending doc_id; the first document follows the last. Texts are shuffled once, by
+    ranges of doc_id; only the first document of a range is looked at from another. Null
+    texts count as empty, a null doc_id comes last, and repeated rows are documents of
+    their own that follow each other.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))).withColumn("version", F.xxhash64("text"))
-    pairs = following(docs.select("id", "version", F.length("text").alias("n")).distinct())
-    asked = pairs.select(F.col("next.id").alias("id"), F.col("next.version").alias("version"), F.struct("id", "version").alias("by"), F.floor(F.col("n") / 3).cast("int").alias("take"))
-    given = (
-        docs.join(asked, ["id", "version"])
-        .select("by.id", "by.version", "take", F.substring("text", F.lit(1), F.col("take")).alias("head"), leaves(hash_tree(F.col("text"))).alias("next_leaves"))
-        .dropDuplicates(["id", "version"])
-    )
-    kept = F.substring("text", F.lit(1), F.length("text") - F.col("take"))
-    edited = docs.join(given, ["id", "version"]).withColumn("edited", F.concat(kept, "head"))
-    trees = edited.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "next_leaves",
-        hash_tree(F.col("text")).alias("tree"), hash_tree(F.col("edited")).alias("edited_tree"),
+    n = RANGES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"))
+    docs = docs.withColumn("part", id_range(docs.select("id"), n)).withColumn("version", F.xxhash64("text"))
+    firsts = docs.groupBy("part").agg(F.max(F.struct("id", "version")).alias("first"))
+    down = Window.orderBy(F.desc("part"))  # one row for each range
+    firsts = firsts.select(F.coalesce(F.lead("first").over(down), F.first("first").over(down)).alias("first"), F.col("part").alias("before"))
+    firsts = tables.small(firsts.select("first.id", "first.version", "before"))
+    leaf = lambda text: leaves(hash_tree(F.col(text)))
+    borders = docs.select("id", "version", "text").join(firsts, ["id", "version"]).dropDuplicates(["before"])
+    borders = borders.select(F.col("before").alias("part"), F.col("text").alias("border_text"))
+    in_order = Window.partitionBy("part").orderBy(F.desc("id"), F.desc("version"))
+    rows = docs.withColumn("next_text", F.lead("text").over(in_order)).join(borders, "part")
+    rows = rows.withColumn("next_text", F.coalesce("next_text", "border_text")).withColumn("take", F.floor(F.length("text") / 3).cast("int"))
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - F.col("take")), F.substring("next_text", F.lit(1), F.col("take")))
+    trees = rows.withColumn("edited", edited).select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        hash_tree(F.col("text")).alias("tree"), hash_tree(F.col("edited")).alias("edited_tree"), leaf("next_text").alias("next_leaves"),
     ).withColumn("leaves", leaves(F.col("tree")))
     return trees.select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("tree")).alias("fingerprint"), fingerprint(F.col("edited_tree")).alias("edited_fingerprint"),

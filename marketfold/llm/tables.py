@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Tables of up to this many rows are small enough to send to every executor.
-BROADCAST_ROWS = 10_000
+#: Tables of ids and numbers with up to this many rows are small enough to send to every executor.
+BROADCAST_ROWS = 500_000
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

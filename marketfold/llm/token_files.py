@@ -123,7 +123,8 @@ def read(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> Da
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_with = {key: zstandard.ZstdDecompressor(**_frames(d)).decompress for key, d in dictionary.items()}
         for batch in batches:
-            for row in batch.to_pylist():
+            for k in range(batch.num_rows):  # one shard at a time: a batch may hold many
+                row = batch.slice(k, 1).to_pylist()[0]
                 starts = row["before"] + row["start_in_part"] + np.concatenate([[0], np.cumsum(row["lengths"])])[:-1]
                 begins = [0, *row["ends"][:-1]]
                 take = [i for i, doc in enumerate(row["doc_ids"]) if wanted is None or doc in wanted]
