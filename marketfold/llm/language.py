@@ -24,7 +24,7 @@ SAMPLE_DOCUMENTS, SAMPLE_CHARS, TRAINING_CHARS = 60, 2_000, 40_000
 #: Texts are parsed in stretches of this many letters side by side; a stretch ends a phrase.
 STRETCH = 512
 #: Letters that are parsed together.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 500_000
 UNKNOWN = "und"
 #: Symbols: anything between words is 0, a letter that the labelled texts lack is 1.
 _GAP, _STRANGE = 0, 1
@@ -169,7 +169,7 @@ def identify(docs: DataFrame, training: tuple[tuple[str, str], ...], text: str =
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = _languages(training)
-        for batch in batches:
+        for batch in tables.parts(batches):
             texts, first, chars = batch.column(text).to_pylist(), 0, 0
             for i, value in enumerate(texts):
                 chars += len(value or "")

@@ -169,7 +169,7 @@ def scan_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.parts(batches):
             out: dict[str, list] = {name: [] for name in ("n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")}
             for value in batch.column(text):
                 base, more = find(value.as_py() or "")
@@ -198,7 +198,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """docs with personal data in ``text`` masked, and ``n_chars``, if there, counted anew. Null stays null."""
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.parts(batches):
             texts = [None if v is None else masked(v) for v in batch.column("text").to_pylist()]
             new = {"text": pa.array(texts, batch.schema.field("text").type)}
             if "n_chars" in batch.schema.names:

@@ -123,7 +123,7 @@ def quality_rules(docs: DataFrame, limits: Limits = Limits(), text: str = "text"
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=limits.level, write_content_size=False)
-        for batch in batches:
+        for batch in tables.parts(batches):
             data, offsets = words.text_buffers(batch.column(text))
             for a, b in words.blocks(offsets):
                 part, own = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]

@@ -111,7 +111,7 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.parts(batches):
             out: dict[str, list] = {name: [] for name in ("n_assign", "n_access", "n_hex", "n_guess", "base_sha256", "spans")}
             for value in batch.column(text):
                 base, more = find(value.as_py() or "")

@@ -56,7 +56,7 @@ def describe(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_id (null without words) and how many shingles are counted in step 2."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.parts(batches):
             for first, shingles, bounds in words.shingle_sets(batch.column(1), WIDTH):
                 n = np.diff(bounds)
                 counted = np.concatenate([[0], np.cumsum(shingles < np.repeat(_partner_low(n), n))])[bounds]
@@ -129,7 +129,7 @@ def shingled(docs: DataFrame) -> DataFrame:
     """set_id and shingles (array) of docs, once for each set."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.parts(batches):
             for _, shingles, bounds in words.shingle_sets(batch.column(0), WIDTH):
                 arrays = pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(_set_ids(shingles, bounds)), arrays], names=["set_id", "shingles"])
@@ -144,7 +144,7 @@ def rare_shingles(sets: DataFrame) -> DataFrame:
     by_value = np.argsort(common)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.parts(batches):
             lists = batch.column(1)
             bounds = lists.offsets.to_numpy()
             h = lists.values.to_numpy()[bounds[0] : bounds[-1]]

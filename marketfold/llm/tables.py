@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 #: Tables of ids and numbers with up to this many rows are small enough to send to every executor.
 BROADCAST_ROWS = 500_000
+#: Rows that a Python worker handles at a time.
+PART_ROWS = 400
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +26,14 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows, so that a worker holds few texts twice at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(first, PART_ROWS)
+        pa.default_memory_pool().release_unused()
+
+
 def added_schema(df: DataFrame, added: str) -> T.StructType:
     """The schema of df with further columns; they replace columns of the same name in any case."""
     new = T.StructType.fromDDL(added)

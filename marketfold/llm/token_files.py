@@ -39,7 +39,7 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str) -> bytes:
 
     def serialized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokens.encoder(tokenizer_path).encode
-        for batch in batches:
+        for batch in tables.parts(batches):
             yield pa.RecordBatch.from_arrays([pa.array([encode(t)[:SAMPLE_BYTES] for t in batch.column(0).to_pylist()], pa.binary())], names=["ids"])
 
     drawn = docs.select("text").orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS)
@@ -83,7 +83,7 @@ def write(docs: DataFrame, path: str, tokenizer_path: str) -> None:
             shard, start, ids, lengths, frames = shard + 1, start + row["n_ids"], [], [], []
             return pa.RecordBatch.from_pylist([row], schema=_SHARD_TYPES)
 
-        for batch in batches:
+        for batch in tables.parts(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 serialized = encode(text.as_py())
                 ids.append(doc_id)

@@ -15,7 +15,7 @@ from functools import lru_cache
 #: Id that ends every document.
 END_ID = 0
 #: Words that a worker keeps at most; beyond half of them, the least recent half goes.
-CACHE_WORDS = 800_000
+CACHE_WORDS = 500_000
 #: Marks that are a piece of their own at the end of a word.
 MARKS = ",.;:!?"
 _CUTS = re.compile(r"(?= [^\s])")

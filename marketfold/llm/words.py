@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed together up to this many bytes, a longer text alone.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
