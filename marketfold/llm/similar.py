@@ -137,10 +137,28 @@ def shingled(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(sets, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 
 
+def common_shingles(sets: DataFrame) -> list[int]:
+    """Up to COMMON shingles that most sets hold, by rising frequency.
+
+    A histogram of the frequencies tells from which one on they are few enough to fetch.
+    """
+    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 2")
+    counts = counts.withColumn("class", F.floor(8 * F.log2("count"))).checkpoint()
+    least, total = None, 0
+    for row in sorted(counts.groupBy("class").agg(F.count("*").alias("n")).collect(), key=lambda r: -r["class"]):
+        total += row["n"]
+        if total > COMMON:
+            break
+        least = row["class"]
+    if least is None:
+        return []
+    rows = counts.where(F.col("class") >= least).select("count", "shingle").collect()
+    return [row["shingle"] for row in sorted(rows, key=lambda r: (r["count"], r["shingle"]))]
+
+
 def rare_shingles(sets: DataFrame) -> DataFrame:
     """Rows (shingle, set_id): so many of each set's rarest shingles that linked sets share one."""
-    common = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 2").orderBy(F.desc("count"), "shingle").limit(COMMON)
-    common = np.array([row.shingle for row in common.collect()], np.int64)[::-1]  # most common last
+    common = np.array(common_shingles(sets), np.int64)  # most common last
     by_value = np.argsort(common)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
