@@ -76,8 +76,9 @@ def write(docs: DataFrame, path: str, tokenizer_path: str) -> None:
 
         def close() -> pa.RecordBatch:
             nonlocal shard, start, ids, lengths, frames
+            known = [doc for doc in ids if doc is not None]
             row = {
-                "part": part, "shard": shard, "start_in_part": start, "n_ids": sum(lengths), "first_doc": ids[0], "last_doc": ids[-1], "dictionary_hash": key,
+                "part": part, "shard": shard, "start_in_part": start, "n_ids": sum(lengths), "first_doc": min(known, default=None), "last_doc": max(known, default=None), "dictionary_hash": key,
                 "doc_ids": ids, "lengths": lengths, "ends": np.cumsum([len(f) for f in frames]).tolist(), "frames": b"".join(frames),
             }
             shard, start, ids, lengths, frames = shard + 1, start + row["n_ids"], [], [], []
