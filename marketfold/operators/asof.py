@@ -191,16 +191,23 @@ def around(trades: DataFrame, probes: DataFrame, before: int = 5, after: int = 5
     # Probes sort before trades of their own time: those come at or after them.
     ws = (Window.partitionBy("symbol", "_bk").orderBy("_t", "_kind", "trade_id")
           .rowsBetween(Window.unboundedPreceding, 0))
-    scanned = u.withColumn("_cnt", F.sum("_kind").over(ws))
+    # Backwards, trades of one time count from the highest ID down, so that the
+    # positions next to the target hold the lowest IDs there too.
+    wb = (Window.partitionBy("symbol", "_bk").orderBy("_t", "_kind", F.desc("trade_id"))
+          .rowsBetween(Window.unboundedPreceding, 0))
+    scanned = u.withColumn("_cnt", F.sum("_kind").over(ws)).withColumn("_back", F.sum("_kind").over(wb))
     numbered = scanned.filter(F.col("_kind") == 1).select(
-        "symbol", (F.col("_base") + F.col("_cnt")).alias("seq"), "trade_id", F.col("_t").alias("trade_time"),
-        "price", "qty")
+        "symbol", F.explode(F.array(
+            F.struct(F.lit(True).alias("_ahead"), (F.col("_base") + F.col("_cnt")).alias("seq")),
+            F.struct(F.lit(False).alias("_ahead"), (F.col("_base") + F.col("_back")).alias("seq")))).alias("_at"),
+        "trade_id", F.col("_t").alias("trade_time"), "price", "qty").select("*", "_at._ahead", "_at.seq").drop("_at")
     starts = scanned.filter(F.col("_kind") == 0).select(
         "probe_id", "symbol", F.col("_t").alias("target_time"), (F.col("_base") + F.col("_cnt") + 1).alias("_s0"),
         "_total").filter(F.col("_s0") <= F.col("_total"))
     cand = starts.select("probe_id", "symbol", "target_time",
-                         F.explode(F.sequence(F.col("_s0") - k, F.col("_s0") + k - 1)).alias("seq"))
-    j = cand.join(numbered, ["symbol", "seq"])
+                         F.explode(F.sequence(F.col("_s0") - k, F.col("_s0") + k - 1)).alias("seq"),
+                         "_s0").withColumn("_ahead", F.col("seq") >= F.col("_s0")).drop("_s0")
+    j = cand.join(numbered, ["symbol", "_ahead", "seq"])
     dist = F.abs(_diff_micros("trade_time", "target_time"))
     wr = Window.partitionBy("probe_id").orderBy(dist, F.col("trade_id"))
     top = j.withColumn("_r", F.row_number().over(wr)).filter(F.col("_r") <= k)

@@ -37,10 +37,10 @@ def daily_trade_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def option_trade_update(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Option trade pages decoded with signed quantities, one row per
-    (symbol, trade_id), first copy winning. With ``target`` the rows are
+    (symbol, trade_id), first copy winning; an unreadable ID is null. With ``target`` the rows are
     merged into the stored table (stored rows win), sorted by symbol and ID."""
     dec = market.decode_option_trades(tables.market_responses(spark, data_dir))
-    one = first_arrival(dec.filter(F.col("trade_id").isNotNull()), ["symbol", "trade_id"], RESPONSE_ARRIVAL)
+    one = first_arrival(dec, ["symbol", "trade_id"], RESPONSE_ARRIVAL)
     out = one.select(*market.OPTION_TRADE_COLUMNS)
     if target is not None:
         store.merge_stored_wins(spark, out, target, ["symbol", "trade_id"])

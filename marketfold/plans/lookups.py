@@ -89,5 +89,5 @@ def bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select(
         "symbol", "open_time",
         F.coalesce("_l", F.lit(False)).alias("in_left"), F.coalesce("_r", F.lit(False)).alias("in_right"),
-        same.alias("same_ohlc"), (F.col("l_trade_count") - F.col("r_trade_count")).alias("trade_count_diff"),
+        F.coalesce(same, F.lit(False)).alias("same_ohlc"), (F.col("l_trade_count") - F.col("r_trade_count")).alias("trade_count_diff"),
     )

@@ -52,7 +52,7 @@ span AS (
 )
 SELECT coalesce(l.symbol, r.symbol) AS symbol, timezone('UTC', coalesce(l.open_time, r.open_time)) AS open_time,
        l.symbol IS NOT NULL AS in_left, r.symbol IS NOT NULL AS in_right,
-       l.open = r.open AND l.high = r.high AND l.low = r.low AND l.close = r.close AS same_ohlc,
+       coalesce(l.open = r.open AND l.high = r.high AND l.low = r.low AND l.close = r.close, false) AS same_ohlc,
        l.trade_count - r.trade_count AS trade_count_diff
 FROM left_bars l
 FULL OUTER JOIN (SELECT symbol, make_timestamp(epoch_us(open_time)) AS open_time, open, high, low, close, trade_count
