@@ -3,8 +3,8 @@
 Only how many pieces there are of each length matters, so the packing is a configuration
 linear program over that histogram: choose combinations of lengths that fit a sequence,
 and how often each is used. Multiplicative weights raise the price of lengths that lag
-behind, and a knapsack dynamic program finds the dearest combination. Rounded down, this
-places nearly everything; the rest is filled exactly, largest piece first. The pieces then
+behind, and a knapsack dynamic program finds the dearest combination. Its solution, rounded
+down, places part of the pieces; all others are filled in exactly, largest piece first. The pieces then
 take their places by their rank among pieces of equal length, in parallel.
 """
 
