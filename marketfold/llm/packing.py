@@ -4,8 +4,8 @@ Only how many pieces there are of each length matters, so the packing is a confi
 linear program over that histogram: choose combinations of lengths that fit a sequence,
 and how often each is used. Multiplicative weights raise the price of lengths that lag
 behind, and a knapsack dynamic program finds the dearest combination. Its solution, rounded
-down, places part of the pieces; all others are filled in exactly, largest piece first. The pieces then
-take their places by their rank among pieces of equal length, in parallel.
+down, places most pieces; the others are filled in exactly, largest piece first. The pieces
+then take their places by their rank among pieces of equal length, in parallel.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from marketfold.llm import tables, tokens
 
 CAPACITY = 2048
-#: Most rounds of the multiplicative weights, and how sharply prices follow what is left of a length.
-ROUNDS, RATE = 400, 0.1
+#: How sharply prices follow what is left of a length.
+RATE = 0.1
 #: Prices rise a little faster than length: short pieces are worth more later, to fill sequences up.
 POWER = 1.2
 #: The share of all tokens left to the exact filling, and how full a sequence must be to be used before it.
@@ -50,12 +50,15 @@ def best_combination(value: np.ndarray, capacity: int) -> dict[int, int]:
 
 
 def fractional(counts: np.ndarray, capacity: int) -> Plan:
-    """Combinations and how often to use them, rounded down, within the counts."""
+    """Combinations and how often to use them, rounded down, within the counts.
+
+    Each round uses up one length at least, so there are at most as many as lengths.
+    """
     left, total = counts.astype(float), float((counts * np.arange(len(counts))).sum())
     size = np.arange(len(counts)).astype(float)
     worth = size**POWER
     uses: dict[tuple, float] = {}
-    for _ in range(ROUNDS):
+    for _ in range(capacity):
         if (left * size).sum() <= REST * total:
             break
         weight = np.exp(RATE * left / np.maximum(counts, 1))
