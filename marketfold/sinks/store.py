@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.operators.dedup import first_arrival
+from marketfold.operators.dedup import keep_by_rule
 from marketfold.session import work_dir
 
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -65,13 +67,15 @@ def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def upsert_by_day(spark: SparkSession, new: DataFrame, target: str, key: Sequence[str],
-                  first_wins, partition_by: Sequence[str] = ("date",)) -> None:
+                  first_wins, partition_by: Sequence[str] = ("date",), arrival: Sequence[str] = ()) -> None:
     """Merge ``new`` into the touched partitions of ``target`` on ``key``.
 
     ``first_wins`` keeps stored rows over new ones (one-minute bars); else the
     new row replaces the stored one. It may be a boolean column computed from
-    the key (a rule per series). Other keys of a touched partition are carried
-    over. Re-running with the same rows changes nothing.
+    the key (a rule per series). With ``arrival``, columns that are stored along,
+    their order says which row came first, however late it is merged. Other keys
+    of a touched partition are carried over. Re-running with the same rows
+    changes nothing.
     """
     cols = new.columns
     stored = read_if_exists(spark, target)
@@ -80,11 +84,8 @@ def upsert_by_day(spark: SparkSession, new: DataFrame, target: str, key: Sequenc
         return
     old = _touched(stored.select(*cols), new, partition_by).withColumn("_src", F.lit(0))
     merged = old.unionByName(new.withColumn("_src", F.lit(1)))
-    if isinstance(first_wins, bool):
-        order = [F.col("_src")] if first_wins else [-F.col("_src")]
-    else:
-        order = [F.when(first_wins, F.col("_src")).otherwise(-F.col("_src"))]
-    one = first_arrival(merged, key, order).drop("_src")
+    rule = F.lit(first_wins) if isinstance(first_wins, bool) else first_wins
+    one = keep_by_rule(merged, key, rule, [*arrival, "_src"]).drop("_src")
     write_by_day(_checkpointed(spark, one), target, partition_by, sort_by=key)
 
 
@@ -93,14 +94,20 @@ def append_new_keys(spark: SparkSession, new: DataFrame, target: str, key: Seque
     """Append the rows of ``new`` whose key is not stored yet; stored rows win
     and untouched partitions keep their files. Returns the appended rows.
 
-    ``new`` must already hold one row per key. The anti join reads only the
-    partitions the new rows touch, assuming a key never changes partition.
+    ``new`` must already hold one row per key. A key counts as stored whatever
+    its partition, and null equals null. Of the stored rows only those within
+    the range of the new keys are read; files are sorted by key, so their
+    statistics rule out most.
     """
     stored = read_if_exists(spark, target)
     fresh = new
     if stored is not None:
-        old_keys = _touched(stored.select(*key, *partition_by), new, partition_by)
-        fresh = new.join(old_keys, [*key, *partition_by], "left_anti")
+        new = _checkpointed(spark, new)
+        ends = new.agg(*[f(k).alias(f"{f.__name__}_{k}") for k in key for f in (F.min, F.max)]).first()
+        old = stored.select(*[F.col(k).alias(f"_{k}") for k in key])
+        for k in key:
+            old = old.filter(F.col(f"_{k}").between(ends[f"min_{k}"], ends[f"max_{k}"]) | F.col(f"_{k}").isNull())
+        fresh = new.join(old, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]), "left_anti")
     fresh = _checkpointed(spark, fresh)
     _clustered(fresh, partition_by, sort_by).write.mode("append").partitionBy(*partition_by).parquet(target)
     return fresh

@@ -1,5 +1,6 @@
 """Streams equal their batch forms and survive restarts; writers round-trip."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from marketfold.operators.bars import build_bars
 from marketfold.operators.trades import trades_first_arrival
 from marketfold.plans import bars as bar_jobs
 from marketfold.plans import convert, ingest, trades
+from marketfold.sinks import store
 from marketfold.sources import tables
 from marketfold.streaming import jobs as streams
 from tests.compare import assert_same, spark_rows
@@ -61,6 +63,29 @@ def test_stream_bar_upserts_equals_batch_updates(spark, scratch):
     assert_same(spark_rows(opt, bar_jobs.OPTION_BAR_COLUMNS), spark_rows(bar_jobs.option_bar_update(spark, SF)), "option")
 
 
+def test_bars_do_not_depend_on_the_order_of_landing(spark, scratch):
+    responses = tables.read_table(spark, SF, "kline_responses")
+    middle = responses.agg(F.expr("percentile_approx(unix_micros(cast(fetched_at as timestamp)), 0.5)")).first()[0]
+    late = F.expr(f"unix_micros(cast(fetched_at as timestamp)) > {middle}")
+    at_once, backwards = (streams.bar_batch_writer(spark, f"{scratch}/{name}") for name in ("once", "backwards"))
+    at_once(responses, 0)
+    backwards(responses.filter(late), 0)
+    backwards(responses.filter(~late), 1)
+    assert_same(*(spark_rows(spark.read.parquet(f"{scratch}/{name}"), streams.STREAM_BAR_COLUMNS) for name in ("backwards", "once")), "bars")
+
+
+def test_stored_keys_are_known_in_any_partition(spark, scratch):
+    target, schema = f"{scratch}/t", "symbol string, trade_id long, price int, date date"
+
+    def append(*rows):
+        store.append_new_keys(spark, spark.createDataFrame(rows, schema), target, ["symbol", "trade_id"], sort_by=["symbol", "trade_id"])
+
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    append(("A", 1, 10, first), ("A", 2, 20, None), ("A", None, 30, first))
+    append(("A", 1, 11, second), ("A", 2, 21, None), ("A", None, 31, None), ("B", 1, 40, second))
+    assert sorted(r["price"] for r in spark.read.parquet(target).collect()) == [10, 20, 30, 40]
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_stream_closed_bars_equals_batch_bars_before_watermark(spark, scratch, sf):
     d = data_dir(sf)
