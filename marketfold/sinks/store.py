@@ -66,6 +66,12 @@ def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _not_stored(new: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The new rows whose key no stored row has; null equals null."""
+    old = stored.select(*[F.col(k).alias(f"_{k}") for k in key])
+    return new.join(old, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]), "left_anti")
+
+
 def upsert_by_day(spark: SparkSession, new: DataFrame, target: str, key: Sequence[str],
                   first_wins, partition_by: Sequence[str] = ("date",), arrival: Sequence[str] = ()) -> None:
     """Merge ``new`` into the touched partitions of ``target`` on ``key``.
@@ -104,10 +110,9 @@ def append_new_keys(spark: SparkSession, new: DataFrame, target: str, key: Seque
     if stored is not None:
         new = _checkpointed(spark, new)
         ends = new.agg(*[f(k).alias(f"{f.__name__}_{k}") for k in key for f in (F.min, F.max)]).first()
-        old = stored.select(*[F.col(k).alias(f"_{k}") for k in key])
         for k in key:
-            old = old.filter(F.col(f"_{k}").between(ends[f"min_{k}"], ends[f"max_{k}"]) | F.col(f"_{k}").isNull())
-        fresh = new.join(old, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]), "left_anti")
+            stored = stored.filter(F.col(k).between(ends[f"min_{k}"], ends[f"max_{k}"]) | F.col(k).isNull())
+        fresh = _not_stored(new, stored, key)
     fresh = _checkpointed(spark, fresh)
     _clustered(fresh, partition_by, sort_by).write.mode("append").partitionBy(*partition_by).parquet(target)
     return fresh
@@ -169,12 +174,18 @@ def merge_stored_wins(spark: SparkSession, new: DataFrame, target: str, key: Seq
     if stored is None:
         compact(new, target, by=sort_by)
         return
-    fresh = new.join(stored.select(*key), list(key), "left_anti")
-    merged = _checkpointed(spark, stored.select(*new.columns).unionByName(fresh))
+    merged = _checkpointed(spark, stored.select(*new.columns).unionByName(_not_stored(new, stored, key)))
     (merged.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
         .write.mode("overwrite").parquet(target))
 
 
+def _full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme; one without belongs to the cluster's default file system, as for Spark."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    full = where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(where).toUri().toString()
+    return full.replace("file:/", "file:///", 1) if full.startswith("file:/") and not full.startswith("file://") else full
+
+
 def write_feather_by(df: DataFrame, target: str, by: str = "date") -> DataFrame:
     """Feather files under ``target/<by>=<value>/``, written by pyarrow inside
     the tasks. Each task streams its batches into one file per value it
@@ -186,13 +197,14 @@ def write_feather_by(df: DataFrame, target: str, by: str = "date") -> DataFrame:
     # File names depend on the run and the partition only, so a retried task
     # overwrites its lost attempt's files instead of adding copies.
     run = uuid.uuid4().hex[:12]
+    uri = _full_uri(df.sparkSession, target)
 
     def write(batches):
         import pyarrow.compute as pc
         import pyarrow.fs as pafs
         from pyspark import TaskContext
         pid = TaskContext.get().partitionId()
-        fs, root = pafs.FileSystem.from_uri(target if "://" in target else "file://" + target)
+        fs, root = pafs.FileSystem.from_uri(uri)
         open_files: dict = {}
         options = pa.ipc.IpcWriteOptions(compression="lz4")
         try:

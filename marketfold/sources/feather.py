@@ -28,22 +28,30 @@ def _read_table(content: bytes):
 
 
 def infer_schema(spark: SparkSession, folder: str, name_glob: str = "*.feather") -> StructType:
-    """Schema of the first file in name order. A task reads the file and only
-    its serialized schema (a few bytes) comes back to the driver."""
+    """All columns of the readable files, in name order of the files; a column has
+    the type of the first file that holds it. Tasks read the files, and only the
+    different schemas come back to the driver. Pass a known schema to
+    ``scan_feather`` to save this pass."""
     from pyspark.sql.pandas.types import from_arrow_schema
 
-    def schema_of(batches):
+    def schemas(batches):
         for batch in batches:
-            for content in batch.column("content").to_pylist():
-                blob = _read_table(content).schema.serialize().to_pybytes()
-                yield pa.RecordBatch.from_arrays([pa.array([blob], pa.binary())], names=["schema"])
-
-    paths = _files(spark, folder, name_glob).select("path").orderBy("path").limit(1).collect()
-    if not paths:
-        raise FileNotFoundError(f"no files matching {name_glob} under {folder}")
-    one = spark.read.format("binaryFile").load(paths[0]["path"]).select("content")
-    rows = one.mapInArrow(schema_of, "schema binary").collect()
-    return from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(bytes(rows[0]["schema"]))))
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                try:
+                    blob = _read_table(content).schema.remove_metadata().serialize().to_pybytes()
+                except Exception:
+                    continue
+                yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([blob], pa.binary())], names=["path", "schema"])
+
+    found = _files(spark, folder, name_glob).select("path", "content").mapInArrow(schemas, "path string, schema binary")
+    rows = found.groupBy("schema").agg(F.min("path").alias("path")).orderBy("path").collect()
+    if not rows:
+        raise FileNotFoundError(f"no readable files matching {name_glob} under {folder}")
+    fields: dict[str, pa.Field] = {}
+    for row in rows:
+        for field in pa.ipc.read_schema(pa.py_buffer(bytes(row["schema"]))):
+            fields.setdefault(field.name, field.with_nullable(True))
+    return from_arrow_schema(pa.schema(list(fields.values())))
 
 
 def scan_feather(spark: SparkSession, folder: str, schema: StructType | None = None,

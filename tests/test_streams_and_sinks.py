@@ -11,7 +11,7 @@ from marketfold.operators.trades import trades_first_arrival
 from marketfold.plans import bars as bar_jobs
 from marketfold.plans import convert, ingest, trades
 from marketfold.sinks import store
-from marketfold.sources import tables
+from marketfold.sources import feather, tables
 from marketfold.streaming import jobs as streams
 from tests.compare import assert_same, spark_rows
 from tests.conftest import data_dir
@@ -150,3 +150,14 @@ def test_exports_write_files(spark, scratch):
     bar_jobs.bar_folder_merge_export(spark, SF, target=f"{scratch}/merged")
     with pytest.raises(Exception):
         bar_jobs.bar_folder_merge_export(spark, SF, target=f"{scratch}/merged")
+
+
+def test_feather_folders_keep_the_columns_of_every_readable_file(spark, scratch):
+    a = spark.createDataFrame([("x", 1)], "day string, n int")
+    b = spark.createDataFrame([("y", 2, "late")], "day string, n int, note string")
+    for df in (a, b):  # paths with a scheme but no host, as Spark itself reports them
+        assert store.write_feather_by(df, f"file:{scratch}/f", "day").count() == 1
+    with open(f"{scratch}/f/a-broken.feather", "wb") as file:  # deliberately no Feather file
+        file.write(b"broken")
+    got = feather.scan_feather(spark, f"{scratch}/f").select("n", "note").orderBy("n").collect()
+    assert [tuple(r) for r in got] == [(1, None), (2, "late")]
