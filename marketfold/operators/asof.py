@@ -214,3 +214,31 @@ def around(trades: DataFrame, probes: DataFrame, before: int = 5, after: int = 5
     secs = (_diff_micros("trade_time", "target_time").cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(26,6)")
     return top.select("probe_id", "trade_id", "trade_time", "price", "qty",
                       F.bround(secs, 2).cast("decimal(12,2)").alias("offset_s"))
+
+
+def with_latest_price(points: DataFrame, trades: DataFrame, key: str, time: str, name: str,
+                      bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """``points`` with the price of the latest trade of symbol ``key`` at or before
+    ``time``, as ``name``: the highest ID among trades of one time; trades without a
+    price are passed over. Null when there is none.
+
+    Points ride along in the same bucket windows as the trades. A point before its
+    bucket's first trade takes the closing price of the last bucket that has one."""
+    priced = trades.filter(F.col("price").isNotNull() & F.col("trade_time").isNotNull()).select(
+        F.col("symbol").alias("_symbol"), F.col("trade_time").alias("_t"), F.col("trade_id").alias("_id"),
+        F.col("price").alias("_price"), _bucket("trade_time", bucket_seconds).alias("_bk"))
+    own = points.withColumn("_symbol", F.col(key)).withColumn("_t", F.col(time)).withColumn("_bk", _bucket(time, bucket_seconds))
+    both = priced.withColumn("_point", F.lit(0)).unionByName(own.withColumn("_point", F.lit(1)), allowMissingColumns=True)
+    # Trades of a point's own time come before it.
+    so_far = Window.partitionBy("_symbol", "_bk").orderBy("_t", "_point", "_id").rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("_here", F.last("_price", ignorenulls=True).over(so_far)).filter("_point = 1")
+
+    close = priced.groupBy("_symbol", "_bk").agg(F.max(F.struct("_t", "_id", "_price"))["_price"].alias("_close"))
+    asked = own.select("_symbol", "_bk").distinct()
+    earlier = Window.partitionBy("_symbol").orderBy("_bk", F.col("_close").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    # A bucket's points are ordered before its own closing price.
+    before = (close.unionByName(asked, allowMissingColumns=True)
+              .withColumn("_before", F.last("_close", ignorenulls=True).over(earlier)).filter("_close is null")
+              .select("_symbol", "_bk", "_before"))
+    return found.join(before, ["_symbol", "_bk"], "left").select(
+        *points.columns, F.coalesce("_here", "_before").alias(name))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from marketfold import schemas
 from marketfold.operators.conform import BAR_ALIASES, BAR_DROPPED, TRADE_ALIASES, conform
-from marketfold.plans.bars import STORED_BAR_COLUMNS, hourly_bar_update
+from marketfold.plans.bars import STORED_BAR_COLUMNS, hourly_bars
 from marketfold.session import fresh_path
 from marketfold.sinks import store
 from marketfold.sources.feather import scan_feather
@@ -71,7 +71,7 @@ def convert_dataset(spark: SparkSession, df: DataFrame, target: str, fmt: str, s
 def dataset_conversion(spark: SparkSession, data_dir: str, fmt: str = "feather", target: str | None = None) -> DataFrame:
     """The stored hourly bar table written as CSV, Feather or Parquet, one
     file set per local date, and read back after a round-trip check."""
-    bars = hourly_bar_update(spark, data_dir).select(*STORED_BAR_COLUMNS)
+    bars = hourly_bars(spark, data_dir).select(*STORED_BAR_COLUMNS)
     target = target or fresh_path(spark, f"hourly-bars-{fmt}")
     return convert_dataset(spark, bars, target, fmt, schemas.STORED_BARS, order=("open_time", "symbol"))
 

@@ -10,7 +10,7 @@ from marketfold.operators import asof as J
 from marketfold.operators import reconcile as R
 from marketfold.operators.bars import build_bars
 from marketfold.operators.trades import trades_first_arrival
-from marketfold.plans.bars import hourly_bar_update
+from marketfold.plans.bars import hourly_bars
 from marketfold.session import materialize
 from marketfold.sources import archive, tables
 
@@ -73,7 +73,7 @@ def bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     over the hours from the earliest to the latest trade."""
     trades = _trades(spark, data_dir)
     left = build_bars(trades, ["1h"]).select("symbol", "open_time", "open", "high", "low", "close", "trade_count")
-    right = hourly_bar_update(spark, data_dir).select("symbol", "open_time", "open", "high", "low", "close", "trade_count")
+    right = hourly_bars(spark, data_dir).select("symbol", "open_time", "open", "high", "low", "close", "trade_count")
     lo, hi = trades.agg(F.min("trade_time"), F.max("trade_time")).first()
     l_ = left.select("symbol", "open_time", F.lit(True).alias("_l"), *[F.col(c).alias("l_" + c) for c in left.columns[2:]])
     r_ = right.select("symbol", "open_time", F.lit(True).alias("_r"), *[F.col(c).alias("r_" + c) for c in right.columns[2:]])

@@ -14,10 +14,13 @@ from marketfold.functions.times import LOCAL_TZ, local_date, local_text, parse_l
 from marketfold.operators import audit as A
 from marketfold.operators import trades as T
 from marketfold.operators.aggtrades import build_agg_trades as _build_agg_trades
-from marketfold.operators.dedup import TRADE_ARRIVAL, first_arrival, prefer_millis
+from marketfold.operators.dedup import RESPONSE_ARRIVAL, TRADE_ARRIVAL, first_arrival, prefer_millis
 from marketfold.operators.ranges import split_time_ranges as _split
+from marketfold.plans.ingest import page_trades
+from marketfold.session import fresh_path
 from marketfold.sinks import store
 from marketfold.sources import tables
+from marketfold.sources.archive import import_trades
 
 STORED_TRADE_COLUMNS = T.TRADE_COLUMNS + ["date"]
 
@@ -82,14 +85,11 @@ def trades_from_id(spark: SparkSession, data_dir: str, symbol="BTCUSDT", from_id
 
 def latest_trades(spark: SparkSession, data_dir: str, n: int = 1000, target: str | None = None) -> DataFrame:
     """The n highest trade IDs of each symbol (all when fewer), millisecond
-    times kept; optionally appended as a new batch."""
+    times kept, appended to ``target`` as a new batch."""
     from pyspark.sql import Window
     w = Window.partitionBy("symbol").orderBy(F.col("trade_id").desc())
     out = _dedup(spark, data_dir).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
-    out = out.select(*STORED_TRADE_COLUMNS)
-    if target is not None:
-        store.append_batch(out, target)
-    return out
+    return store.store_batch(out.select(*STORED_TRADE_COLUMNS), target or fresh_path(spark, "latest-trades"))
 
 
 def _split_at(spark, data_dir, cutoff):
@@ -116,68 +116,84 @@ def new_rows_since(spark: SparkSession, data_dir: str, cutoff="2025-11-05 00:00:
 def trade_history_resume(spark: SparkSession, data_dir: str, cutoff="2025-11-05 00:00:00",
                          target: str | None = None) -> DataFrame:
     """Stored trades plus the incoming ones beyond the stored maximum ID per
-    symbol, deduplicated with stored rows winning. With ``target``, only new
-    keys are appended to their local-date partitions."""
+    symbol, deduplicated with stored rows winning. Only keys that ``target`` lacks
+    are appended to its local-date partitions."""
     old, incoming = _split_at(spark, data_dir, cutoff)
     fresh = _beyond_stored(old, incoming).drop("max_id")
     both = old.unionByName(fresh)
     out = T.trades_first_arrival(both).select(*STORED_TRADE_COLUMNS)
-    if target is not None:
-        store.append_new_keys(spark, out, target, ["symbol", "trade_id"], sort_by=["symbol", "trade_id"])
-        return spark.read.parquet(target).select(*STORED_TRADE_COLUMNS)
-    return out
+    target = target or fresh_path(spark, "trade-history")
+    store.append_new_keys(spark, out, target, ["symbol", "trade_id"], sort_by=["symbol", "trade_id"])
+    return store.read_as(out, target)
 
 
 def trade_range_download(spark: SparkSession, data_dir: str, start="2025-11-03 00:00:00",
-                         end="2025-11-05 23:59:59.999", target: str | None = None) -> DataFrame:
-    """All deduplicated trades in a closed range. With ``target`` the rows are
-    appended as one new batch; ``trade_range_checks`` gives the coverage
-    flags and ID jumps of the same rows."""
-    out = T.first_arrival_in_range(tables.spot_trades(spark, data_dir), start, end).select(*STORED_TRADE_COLUMNS)
-    if target is not None:
-        store.append_batch(out, target)
+                         end="2025-11-05 23:59:59.999", target: str | None = None, report: str | None = None,
+                         threshold: int = 1000) -> DataFrame:
+    """All deduplicated trades in a closed range, appended to ``target`` as one new
+    batch. ``report`` gets a folder ``coverage`` (missing head or tail per symbol) and
+    a folder ``id_gaps`` (ID jumps over ``threshold``) of the same rows."""
+    found = T.first_arrival_in_range(tables.spot_trades(spark, data_dir), start, end).select(*STORED_TRADE_COLUMNS)
+    out = store.store_batch(found, target or fresh_path(spark, "trade-range"))
+    report = report or fresh_path(spark, "trade-range-report")
+    store.write_report(A.coverage_check(out, start, end), "trade range coverage", f"{report}/coverage")
+    store.write_report(A.id_gaps(out, threshold), "trade range ID gaps", f"{report}/id_gaps")
     return out
 
 
-def trade_range_checks(spark: SparkSession, data_dir: str, start="2025-11-03 00:00:00",
-                       end="2025-11-05 23:59:59.999", threshold: int = 1000):
-    """Coverage flags per symbol and ID jumps over ``threshold`` for a range."""
-    rows = trade_range_download(spark, data_dir, start, end)
-    return A.coverage_check(rows, start, end), A.id_gaps(rows, threshold)
-
-
 def compact_trades_by_symbol(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every stored batch folded into one deduplicated set, sorted by symbol
-    and trade ID; with ``target`` written there (sources are untouched)."""
+    and trade ID, and written to ``target`` (sources are untouched)."""
     out = _dedup(spark, data_dir).select(*STORED_TRADE_COLUMNS)
-    if target is not None:
-        store.compact(out, target)
-        return spark.read.parquet(target).orderBy("symbol", "trade_id")
-    return out.orderBy("symbol", "trade_id")
+    target = target or fresh_path(spark, "trades-by-symbol")
+    store.compact(out, target)
+    return store.read_as(out, target).orderBy("symbol", "trade_id")
 
 
 DAY_RECUT_COLUMNS = STORED_TRADE_COLUMNS + ["time_text"]
 
 
-def day_recut(spark: SparkSession, data_dir: str, target: str | None = None, tz=LOCAL_TZ) -> DataFrame:
+def day_recut(spark: SparkSession, data_dir: str, target: str | None = None, report: str | None = None,
+              tz=LOCAL_TZ) -> DataFrame:
     """Trades recut into local days: per (symbol, trade_id) the copy with
     millisecond time text wins, then the first to arrive; the time is
     re-read from that text and rows whose text does not parse are dropped.
-    With ``target`` the rows are written by local date to that new location
-    (``day_recut_report`` tells which days are complete)."""
+    The rows are written by local date to ``target``, a new location; ``report``
+    tells which days are complete."""
     stored = tables.spot_trades(spark, data_dir)
     parsed = stored.withColumn("_t", parse_local_text("time_text", tz)).filter(F.col("_t").isNotNull())
     one = prefer_millis(parsed, ["symbol", "trade_id"], "time_text")
     out = one.withColumn("trade_time", F.col("_t")).withColumn("date", local_date("_t", tz)).select(*DAY_RECUT_COLUMNS)
-    if target is not None:
-        store.write_by_day(out, target, sort_by=["symbol", "trade_id"])
-        return spark.read.parquet(target).select(*DAY_RECUT_COLUMNS)
-    return out
+    target = target or fresh_path(spark, "day-recut")
+    store.write_by_day(out, target, sort_by=["symbol", "trade_id"])
+    days = store.read_as(out, target)
+    store.write_report(A.day_completeness(days), "day-recut-report", report)
+    return days
+
 
+def trade_history_repair(spark: SparkSession, data_dir: str, target: str | None = None, report: str | None = None,
+                         tz=LOCAL_TZ) -> DataFrame:
+    """The stored trades and, where an ID is missing, the trade from a landed page or
+    else from a daily archive; ``source`` tells which. Rows are never mixed.
 
-def day_recut_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completeness of each recut local day."""
-    return A.day_completeness(day_recut(spark, data_dir))
+    Only the added trades are written, to ``target`` by local date, and only those
+    that it lacks, so that loading the same pages again adds nothing. ``report``
+    counts the trades that this run adds per symbol, date and source."""
+    stored = tables.spot_trades(spark, data_dir)
+    pages = page_trades(spark, data_dir).withColumn("source", F.lit("page"))
+    lines = import_trades(tables.archive_lines(spark, data_dir)).filter("trade_id is not null")
+    lines = lines.withColumn("source", F.lit("archive"))
+    key = ["symbol", "trade_id"]
+    landed = pages.unionByName(lines, allowMissingColumns=True)
+    landed = store.not_stored(landed, stored.select(*key), key)
+    # Pages before archives; within one of them, the first to arrive or the lowest line.
+    best = first_arrival(landed, key, [F.col("source") == "archive", *RESPONSE_ARRIVAL, "line_id"])
+    new = best.select(*T.TRADE_COLUMNS, local_date("trade_time", tz).alias("date"), "source")
+    target = target or fresh_path(spark, "trades-added")
+    added = store.append_new_keys(spark, new, target, key, sort_by=key)
+    store.write_report(added.groupBy("symbol", "date", "source").agg(F.count(F.lit(1)).alias("trades")), "trades-added-report", report)
+    kept = T.trades_first_arrival(stored, tz).select(*STORED_TRADE_COLUMNS, F.lit("stored").alias("source"))
+    return kept.unionByName(store.read_as(new, target))
 
 
 def localize_times(spark: SparkSession, data_dir: str, tz=LOCAL_TZ) -> DataFrame:

@@ -12,6 +12,7 @@ There is no transactional table format here, so the rules are:
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -20,19 +21,31 @@ from operator import and_
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from marketfold.operators.dedup import keep_by_rule
-from marketfold.session import work_dir
+from marketfold.session import fresh_path, work_dir
 
+log = logging.getLogger(__name__)
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 BOM = "\ufeff"
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None when nothing is stored at ``path`` yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # the latter: a folder without rows
+            return None
+        raise
+
+
+def read_as(df: DataFrame, path: str) -> DataFrame:
+    """The table stored at ``path`` with the columns and types of ``df``, which
+    also holds when no row or only nulls were stored."""
+    schema = StructType([StructField(f.name, f.dataType) for f in df.schema.fields])
+    return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)
 
 
 def _clustered(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
@@ -66,7 +79,7 @@ def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _not_stored(new: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+def not_stored(new: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The new rows whose key no stored row has; null equals null."""
     old = stored.select(*[F.col(k).alias(f"_{k}") for k in key])
     return new.join(old, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]), "left_anti")
@@ -112,12 +125,21 @@ def append_new_keys(spark: SparkSession, new: DataFrame, target: str, key: Seque
         ends = new.agg(*[f(k).alias(f"{f.__name__}_{k}") for k in key for f in (F.min, F.max)]).first()
         for k in key:
             stored = stored.filter(F.col(k).between(ends[f"min_{k}"], ends[f"max_{k}"]) | F.col(k).isNull())
-        fresh = _not_stored(new, stored, key)
+        fresh = not_stored(new, stored, key)
     fresh = _checkpointed(spark, fresh)
     _clustered(fresh, partition_by, sort_by).write.mode("append").partitionBy(*partition_by).parquet(target)
     return fresh
 
 
+def write_report(df: DataFrame, name: str, path: str | None = None) -> str:
+    """Write what a job has to report to ``path``, or to a new folder named after
+    the report under the work folder; the path is logged and returned."""
+    path = path or fresh_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    log.info("%s written to %s", name, path)
+    return path
+
+
 def append_batch(df: DataFrame, target: str, partition_by: Sequence[str] = ("date",),
                  batch_col: str = "batch") -> str:
     """Append rows as one new batch (a fresh batch label per call); readers
@@ -128,6 +150,12 @@ def append_batch(df: DataFrame, target: str, partition_by: Sequence[str] = ("dat
     return label
 
 
+def store_batch(df: DataFrame, target: str, partition_by: Sequence[str] = ("date",)) -> DataFrame:
+    """Append ``df`` as one new batch and return that batch as stored."""
+    label = F.lit(append_batch(df, target, partition_by))
+    return read_as(df.withColumn("batch", label), target).filter(F.col("batch") == label).drop("batch")
+
+
 def compact(df: DataFrame, target: str, by: Sequence[str] = ("symbol", "trade_id"),
             max_records_per_file: int = 5_000_000) -> None:
     """Write ``df`` to a new location range-partitioned and sorted by ``by``
@@ -141,11 +169,12 @@ def _csv_writer(df: DataFrame):
             .option("emptyValue", "").option("nullValue", ""))
 
 
-def export_one_csv(df: DataFrame, target: str) -> None:
-    """One CSV file with a header, in the order of ``df``; fails if the target
-    exists. A single file has a single writer: the sort itself is range
-    partitioned and the sorted ranges are concatenated by one task."""
-    _csv_writer(df.coalesce(1)).mode("errorifexists").csv(target)
+def export_one_csv(df: DataFrame, target: str, order: Sequence[str], columns: Sequence[str]) -> None:
+    """One CSV file with a header, holding ``columns`` ordered by ``order``; fails if
+    the target exists. A single file has a single writer, which sorts what it
+    writes and spills to disk as needed."""
+    one = df.repartition(1).sortWithinPartitions(*order).select(*columns)
+    _csv_writer(one).mode("errorifexists").csv(target)
 
 
 def export_csv_by(df: DataFrame, target: str, by: Sequence[str], order: Sequence[str],
@@ -174,7 +203,7 @@ def merge_stored_wins(spark: SparkSession, new: DataFrame, target: str, key: Seq
     if stored is None:
         compact(new, target, by=sort_by)
         return
-    merged = _checkpointed(spark, stored.select(*new.columns).unionByName(_not_stored(new, stored, key)))
+    merged = _checkpointed(spark, stored.select(*new.columns).unionByName(not_stored(new, stored, key)))
     (merged.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
         .write.mode("overwrite").parquet(target))
 

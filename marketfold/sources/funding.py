@@ -44,6 +44,11 @@ def decode_venue_b(responses: DataFrame) -> DataFrame:
 def funding_history(responses: DataFrame) -> DataFrame:
     """Both venues in one table. The 8-hourly venue keeps every item; the
     hourly venue keeps the first copy of each (symbol, funding_time)."""
+    return landed_rates(responses).select(*FUNDING_COLUMNS)
+
+
+def landed_rates(responses: DataFrame) -> DataFrame:
+    """``funding_history`` with the arrival columns of each entry."""
     a = decode_venue_a(responses)
     b = first_arrival(decode_venue_b(responses), ["symbol", "funding_time"], RESPONSE_ARRIVAL)
-    return a.unionByName(b).select(*FUNDING_COLUMNS)
+    return a.unionByName(b)

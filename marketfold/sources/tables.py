@@ -45,5 +45,13 @@ def symbol_list_files(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "symbol_list_files")
 
 
+def trade_responses(spark, data_dir) -> DataFrame:
+    return read_table(spark, data_dir, "trade_responses")
+
+
+def legacy_bar_files(spark, data_dir) -> DataFrame:
+    return read_table(spark, data_dir, "legacy_bar_files")
+
+
 def probes(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "probes")
