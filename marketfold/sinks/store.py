@@ -98,8 +98,8 @@ def upsert_by_day(spark: SparkSession, new: DataFrame, target: str, key: Sequenc
     """
     cols = new.columns
     stored = read_if_exists(spark, target)
-    if stored is None:
-        write_by_day(new, target, partition_by, sort_by=key)
+    if stored is None:  # nothing to replace, so files can go straight to their folders
+        _clustered(new, partition_by, key).write.mode("append").partitionBy(*partition_by).parquet(target)
         return
     old = _touched(stored.select(*cols), new, partition_by).withColumn("_src", F.lit(0))
     merged = old.unionByName(new.withColumn("_src", F.lit(1)))
