@@ -269,7 +269,9 @@ def test_closed_by_daily_cutoff(spark):
 def test_split_ranges_and_missing_chunks(spark):
     spans = spark.createDataFrame([("A", ts(2025, 1, 1, 0), ts(2025, 1, 1, 2, 30)), ("B", ts(2025, 1, 1), ts(2025, 1, 1))],
                                   "symbol string, span_start timestamp, span_end timestamp")
-    r = [(x.i, utc(x.range_start), utc(x.range_end)) for x in ranges.split_time_ranges(spans, 3600).orderBy("i").collect()]
+    cut = ranges.split_time_ranges(spans, 3600).orderBy("i").collect()
+    r = [(x.i, utc(x.range_start), utc(x.range_end)) for x in cut if x.symbol == "A"]
+    assert [(x.i, utc(x.range_start), utc(x.range_end)) for x in cut if x.symbol == "B"] == [(0, dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1))]
     assert r[0] == (0, dt.datetime(2025, 1, 1, 0), dt.datetime(2025, 1, 1, 1))
     assert r[1] == (1, dt.datetime(2025, 1, 1, 1, 0, 0, 1000), dt.datetime(2025, 1, 1, 2, 0, 0, 1000))
     assert r[2][2] == dt.datetime(2025, 1, 1, 2, 30) and len(r) == 3

@@ -16,7 +16,7 @@ from marketfold.operators import asof, ranges, volatility
 from marketfold.operators.depth import liquidity_bands
 from marketfold.operators.funding import rates_in_force
 from marketfold.plans import ingest, rejects, trades
-from marketfold.sources import legacy_bars
+from marketfold.sources import legacy_bars, symbol_lists
 
 T0 = datetime(2025, 11, 1)
 TRADE = "symbol string, trade_id long, trade_time timestamp, price decimal(18,8)"
@@ -129,3 +129,16 @@ def test_a_book_without_one_side_is_a_bad_response(spark):
     df = spark.createDataFrame([(p,) for p in payloads], "payload string")
     assert [r[0] for r in df.select(rejects._holds(rejects.BOOK)).collect()] == [True, False, False, False, False]
     assert math.isclose(sum(r[0] for r in df.select(rejects._is_array()).collect()), 1)
+
+
+def test_latest_option_list_goes_by_the_date_in_its_name(spark):
+    files = [(1, "options_2025-11-02symbols.csv", T0 + timedelta(9), b"symbol\nold"), (2, "options_2025-11-03symbols.csv", T0, b"symbol\nfirst"),
+             (3, "options_2025-11-03symbols.csv", T0, b"symbol\nA\nA\nb"), (4, "spot.csv", T0 + timedelta(9), b"symbol\nspot"), (5, None, T0, None)]
+    df = spark.createDataFrame(files, "file_id long, file_name string, modified_at timestamp, content binary")
+    assert sorted(r.symbol for r in symbol_lists.latest_option_symbols(df).collect()) == ["A", "b"]
+
+
+def test_a_span_that_ends_on_a_new_range_keeps_its_last_instant(spark):
+    df = spark.createDataFrame([("A", T0, T0 + timedelta(hours=1, milliseconds=1))], "symbol string, span_start timestamp, span_end timestamp")
+    last = T0 + timedelta(hours=1, milliseconds=1)
+    assert [(r.i, r.range_end) for r in ranges.split_time_ranges(df, 3600).orderBy("i").collect()] == [(0, T0 + timedelta(hours=1)), (1, last)]
