@@ -10,7 +10,6 @@ then take their places by their rank among pieces of equal length, in parallel.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.llm import tables, tokens
+from marketfold.session import fresh_path
 
 CAPACITY = 2048
 #: How sharply prices follow what is left of a length.
@@ -127,43 +127,53 @@ def places(plan: Plan) -> dict[str, np.ndarray]:
     return {name: table[:, i] for i, name in enumerate(("length", "rank", "sequence", "offset"))}
 
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "copy_id long, doc_id long, piece int, start long, length long, ids binary"
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """Pieces of the documents' ids: a longer document is cut from its end, so its first piece may be shorter."""
+    """Pieces of the documents' ids: a longer document is cut from its end, so its first piece may be shorter.
+
+    ``copy_id`` is the same for all pieces of a row of docs and differs between rows.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokens.encoder(tokenizer_path).encode
         for batch in tables.parts(batches):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for copy_id, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 ids = encode(text.as_py())
                 n = len(ids) // 4
                 start, end = 0, n % capacity or min(n, capacity)
                 for piece in range(-(-n // capacity)):
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[4 * start : 4 * end])))
+                    rows.append((copy_id, doc_id, piece, start, end - start, ids[4 * start : 4 * end]))
                     start, end = end, end + capacity
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, kinds)], names=["copy_id", "doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return docs.select(F.monotonically_increasing_id().alias("copy_id"), F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """Pieces of docs (doc_id, text) with the sequence and the offset that each takes.
+    """Pieces of docs (doc_id, text) with their ids, and the sequence and the offset that each takes.
 
-    A null text is an empty document, which still has its end id. Repeated rows are
-    documents of their own; an empty table gives no rows.
+    ``ids`` are little-endian unsigned 32-bit; those of a sequence, joined by offset, are
+    its training data. A null text is an empty document, which still has its end id.
+    Repeated rows are documents of their own, told apart by ``copy_id``; an empty table
+    gives no rows.
     """
-    order = ["length", "doc_id", "piece", "ids_crc32"]
-    pieces = token_pieces(docs, tokenizer_path, capacity).checkpoint()
+    spark = docs.sparkSession
+    path = fresh_path(spark, "token-pieces")
+    token_pieces(docs, tokenizer_path, capacity).write.option("compression", "zstd").parquet(path)
+    pieces = spark.read.schema(PIECES).parquet(path)
     counts = np.zeros(capacity + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():  # at most one row for each length
         counts[row["length"]] = row["count"]
     place = places(plan_sequences(counts, capacity))
-    # the id holds the number of the partition above bit 33 and the place in it below
-    ranked = pieces.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    # only the keys are sorted, the ids stay where they are;
+    # the place holds the number of the partition above bit 33 and the place in it below
+    order = ["length", "doc_id", "piece", "ids_crc32"]
+    keys = pieces.select("copy_id", "doc_id", "piece", "length", F.crc32("ids").alias("ids_crc32"))
+    ranked = keys.repartitionByRange(*order).sortWithinPartitions(*order).select("copy_id", "piece", "length", F.monotonically_increasing_id().alias("place")).checkpoint()
     sizes = {row["part"]: row["count"] for row in ranked.groupBy(F.shiftright("place", 33).alias("part")).count().collect()}
     before = np.concatenate([[0], np.cumsum([sizes.get(k, 0) for k in range(max(sizes, default=0) + 1)])])
     first_of_length = np.concatenate([[0], np.cumsum(counts)])
@@ -176,11 +186,13 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> Data
             rank = before[at >> 33] + (at & ((1 << 33) - 1)) - first_of_length[length]
             run = np.searchsorted(keys, length * most + rank, "right") - 1
             placed = {"sequence_id": place["sequence"][run] + rank - place["rank"][run], "offset": place["offset"][run]}
-            yield tables.with_columns(batch.drop_columns(["place"]), placed)
+            yield tables.with_columns(batch.drop_columns(["length", "place"]), placed)
 
-    return ranked.mapInArrow(assign, PIECES + ", sequence_id long, offset long")
+    placed = tables.small(ranked.mapInArrow(assign, "copy_id long, piece int, sequence_id long, offset long"))
+    return pieces.join(placed, ["copy_id", "piece"]).select(*pieces.columns, "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places of all documents in sequences of CAPACITY tokens."""
-    return pack(tables.read(spark, data_dir, "documents"), tokens.default_path())
+    """Places of all documents in sequences of CAPACITY tokens, with a checksum of the ids."""
+    packed = pack(tables.read(spark, data_dir, "documents"), tokens.default_path())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
