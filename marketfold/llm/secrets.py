@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from marketfold.llm import tables
-from marketfold.llm.spans import Span, apart_from, digest, listed
+from marketfold.llm.spans import Span, digest, listed, not_within
 
 KINDS = ("assign", "access", "hex", "guess")
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -91,13 +91,13 @@ def guesses(value: str) -> float:
 
 
 def find(text: str) -> tuple[list[Span], list[Span]]:
-    """Spans of known formats by start, then kind, and the hard-to-guess values besides them."""
+    """Spans of known formats by start, then kind, and the hard-to-guess values that reach beyond them."""
     base = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     base += [("access", *m.span()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     base += [("hex", *m.span()) for m in _HEX.finditer(text)]
     base.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     found = [("guess", *m.span(m.lastindex)) for m in _CONTEXT.finditer(text)]
-    return base, [s for s in apart_from(found, base) if guesses(text[s[1] : s[2]]) >= LEAST_GUESSES]
+    return base, [s for s in not_within(found, base) if guesses(text[s[1] : s[2]]) >= LEAST_GUESSES]
 
 
 SCHEMA = "n_assign long, n_access long, n_hex long, n_guess long, base_sha256 string, spans string"

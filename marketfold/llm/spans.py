@@ -16,11 +16,6 @@ def digest(spans: list[Span]) -> str:
     return hashlib.sha256(listed(spans).encode()).hexdigest()
 
 
-def apart_from(spans: list[Span], taken: list[Span]) -> list[Span]:
-    """The spans that overlap none of ``taken``."""
-    return [s for s in spans if all(s[2] <= t[1] or t[2] <= s[1] for t in taken)]
-
-
 def not_within(spans: list[Span], taken: list[Span]) -> list[Span]:
     """The spans that lie in none of ``taken``."""
     return [s for s in spans if not any(t[1] <= s[1] and s[2] <= t[2] for t in taken)]
