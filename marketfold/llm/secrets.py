@@ -3,17 +3,19 @@
 The value after words such as "passphrase" or inside a connection address may be a
 placeholder, a plain word or a real secret. A dynamic program finds the cheapest way to
 guess it from words, dates, repeats, keyboard walks and single characters; only values
-that stay expensive are reported.
+that stay expensive are reported. The words are those that many of the documents use.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Set
 from math import log10
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketfold.llm import tables
 from marketfold.llm.spans import Span, digest, listed, not_within
@@ -42,23 +44,62 @@ _LONGEST = max(map(len, COMMON))
 ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _STEPS = {a + b for row in ROWS for a, b in zip(row, row[1:])} | {b + a for row in ROWS for a, b in zip(row, row[1:])}
 _DATE = re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
-_LETTERS = re.compile(r"[^\W\d_]+")
-#: Guesses for a word outside the list: a large dictionary, whatever its length.
+#: Guesses for a word of the documents, of which up to WORDS are known.
 _DICTIONARY = 5.0
+WORDS = 10 ** int(_DICTIONARY)
+#: A word stands in this many documents at least. Shorter ones are as cheap to guess by their characters.
+LEAST_DOCUMENTS, SHORTEST_WORD, LONGEST_WORD = 3, 6, 32
+_LETTERS = re.compile(rf"[^\W\d_]{{{SHORTEST_WORD},}}")
+#: Different words that a task counts before it sends them on.
+_COUNTED_TOGETHER = 200_000
 #: Guesses for a character on its own, and for where a further part begins.
 _CHARACTER, _PART = 1.0, 0.5
 
 
-def guesses(value: str) -> float:
+def common_words(texts: DataFrame) -> frozenset[str]:
+    """Up to WORDS words that most texts of the one column hold, in lower case.
+
+    What stands where a credential may stand is not counted, so that a secret does not
+    become a word by being copied. A histogram of the counts tells from which one on the
+    words are few enough to fetch.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            batch = pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
+            counts.clear()
+            return batch
+
+        for batch in tables.parts(batches):
+            for value in batch.column(0):
+                prose = _CONTEXT.sub(" ", value.as_py() or "").lower()
+                counts.update(word for word in set(_LETTERS.findall(prose)) if len(word) <= LONGEST_WORD)
+                if len(counts) >= _COUNTED_TOGETHER:
+                    yield counted()
+        yield counted()
+
+    counts = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
+    counts = counts.withColumn("class", F.floor(8 * F.log2("n"))).checkpoint()
+    least, total = None, 0
+    for row in sorted(counts.groupBy("class").agg(F.count("*").alias("words")).collect(), key=lambda r: -r["class"]):
+        total += row["words"]
+        if total > WORDS:
+            break
+        least = row["class"]
+    return frozenset() if least is None else frozenset(row["word"] for row in counts.where(F.col("class") >= least).select("word").collect())
+
+
+def guesses(value: str, words: Set[str] = frozenset()) -> float:
     """Power of ten of the guesses that the cheapest segmentation of value needs.
 
     Takes time in proportion to the length: each position offers its longest date,
-    repeat, walk and letter run, the listed words that start there, and itself.
+    repeat and walk, the known words that start there, and itself.
     """
     low, n = value.lower(), len(value)
     if len(low) != n:
         low = value
-    runs = {m.start(): m.end() for m in _LETTERS.finditer(low)}
     cost = [0.0] + [float("inf")] * n
     repeat_end = walk_end = 0
     for i in range(n):
@@ -83,21 +124,20 @@ def guesses(value: str) -> float:
                 walk_end += 1
             if walk_end - i >= 3:
                 offers.append((walk_end, 1.5 + log10(walk_end - i)))
-        if runs.get(i, 0) - i >= 4:
-            offers.append((runs[i], _DICTIONARY))
+        offers += [(j, _DICTIONARY) for j in range(i + SHORTEST_WORD, min(n, i + LONGEST_WORD) + 1) if low[i:j] in words]
         for j, guess in offers:
             cost[j] = min(cost[j], at + guess)
     return cost[n]
 
 
-def find(text: str) -> tuple[list[Span], list[Span]]:
+def find(text: str, words: Set[str] = frozenset()) -> tuple[list[Span], list[Span]]:
     """Spans of known formats by start, then kind, and the hard-to-guess values that reach beyond them."""
     base = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     base += [("access", *m.span()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     base += [("hex", *m.span()) for m in _HEX.finditer(text)]
     base.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     found = [("guess", *m.span(m.lastindex)) for m in _CONTEXT.finditer(text)]
-    return base, [s for s in not_within(found, base) if guesses(text[s[1] : s[2]]) >= LEAST_GUESSES]
+    return base, [s for s in not_within(found, base) if guesses(text[s[1] : s[2]], words) >= LEAST_GUESSES]
 
 
 SCHEMA = "n_assign long, n_access long, n_hex long, n_guess long, base_sha256 string, spans string"
@@ -109,12 +149,13 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     A null or empty text has no spans. Columns of docs that clash with the new ones
     are replaced; repeated rows get equal results.
     """
+    words = common_words(docs.select(text))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tables.parts(batches):
             out: dict[str, list] = {name: [] for name in ("n_assign", "n_access", "n_hex", "n_guess", "base_sha256", "spans")}
             for value in batch.column(text):
-                base, more = find(value.as_py() or "")
+                base, more = find(value.as_py() or "", words)
                 kinds = [s[0] for s in base + more]
                 for kind in KINDS:
                     out[f"n_{kind}"].append(kinds.count(kind))
