@@ -1,10 +1,9 @@
 """Packing documents into token sequences of fixed length.
 
-Only how many pieces there are of each length matters, so the packing is a configuration
-linear program over that histogram: choose combinations of lengths that fit a sequence,
-and how often each is used. Multiplicative weights raise the price of lengths that lag
-behind, and a knapsack dynamic program finds the dearest combination. Its solution, rounded
-down, places most pieces; the others are filled in exactly, largest piece first. The pieces
+Only how many pieces there are of each length matters, so sequences are planned over that
+histogram, greedily: a knapsack dynamic program finds the dearest combination of lengths
+that fits a sequence, and it is used until one of its lengths runs out. Full combinations
+found so place most pieces; the others are filled in exactly, largest piece first. The pieces
 then take their places by their rank among pieces of equal length, in parallel.
 """
 
