@@ -24,7 +24,7 @@ _CONTROLS = re.compile(r"[\x1c-\x1f\x85]")
 #: How byte-level vocabularies write each byte: printable ones as themselves, the
 #: others as the characters from U+0100 on, in order.
 _HIDDEN = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
-_SHOWN = [chr(256 + _HIDDEN.index(b)) if b in _HIDDEN else chr(b) for b in range(256)]
+SHOWN = [chr(256 + _HIDDEN.index(b)) if b in _HIDDEN else chr(b) for b in range(256)]
 _PACK = [struct.Struct(f"<{n}I").pack for n in range(64)]
 
 
@@ -47,7 +47,7 @@ class _Words(dict):
 
     def __init__(self, encoder: Encoder, lead: str):
         super().__init__()
-        self.encoder, self.lead, self.shown_lead, self.old = encoder, lead, "".join(_SHOWN[b] for b in lead.encode()), {}
+        self.encoder, self.lead, self.shown_lead, self.old = encoder, lead, "".join(SHOWN[b] for b in lead.encode()), {}
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace() or _CONTROLS.search(word):
@@ -58,7 +58,7 @@ class _Words(dict):
         ids = self.old.get(word)
         if ids is None:
             if word.isalpha():
-                shown = word if word.isascii() else "".join([_SHOWN[b] for b in word.encode()])
+                shown = word if word.isascii() else "".join([SHOWN[b] for b in word.encode()])
                 ids = pack([t.id for t in self.encoder.merges(self.shown_lead + shown)])
             elif word[-1] in MARKS and word[:-1].isalpha():
                 ids = self[word[:-1]] + self.encoder.marks[word[-1]]
@@ -69,14 +69,18 @@ class _Words(dict):
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, end id included."""
+    """Encodes texts to little-endian unsigned 32-bit ids, end id included.
 
-    def __init__(self, path: str):
+    The string of a special token in a text becomes that token, unless ``special`` is false.
+    """
+
+    def __init__(self, path: str, special: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] if special else []
         self.merges = self.tokenizer.model.tokenize
         self.marks = {mark: self.whole(mark) for mark in MARKS}
         self.first, self.spaced = _Words(self, ""), _Words(self, " ")
@@ -89,6 +93,8 @@ class Encoder:
         """Ids of one text and the end id; null counts as empty."""
         if not text:
             return self.end
+        if any(string in text for string in self.special):
+            return self.whole(text) + self.end
         out = []
         try:
             for line in text.split("\n"):
