@@ -99,7 +99,8 @@ class Encoder:
         try:
             for line in text.split("\n"):
                 head, *rest = line.split(" ")
-                out.append(self.first[head])
+                if head or not rest:  # else the line begins with a space that belongs to its first word
+                    out.append(self.first[head])
                 out += map(self.spaced.__getitem__, rest)
                 out.append(self.line)
             out[-1] = self.end
