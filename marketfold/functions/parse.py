@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -55,3 +55,17 @@ def json_flag(c) -> Column:
     """JSON boolean that arrived as text (``true`` / ``false``)."""
     u = F.lower(F.trim(_c(c)))
     return F.when(u == "true", F.lit(True)).when(u == "false", F.lit(False))
+
+
+def payload_items(responses: DataFrame, *keep: str, schema: str = "map<string,string>", texts: Column | None = None) -> DataFrame:
+    """One row per item of the payload's JSON array: the columns ``keep``, its position
+    ``pos`` and the ``item`` itself.
+
+    Items are read one by one, so an item of another shape than ``schema`` (a map or
+    an array) is passed over without taking the others with it. ``texts`` may give the
+    items' texts where the array lies deeper in the payload.
+    """
+    texts = F.from_json("payload", "array<string>") if texts is None else texts
+    rows = responses.select(*keep, F.posexplode(texts).alias("pos", "_text"))
+    rows = rows.filter(F.col("_text").startswith("[" if schema.startswith("array") else "{"))
+    return rows.select(*keep, "pos", F.from_json("_text", schema).alias("item"))

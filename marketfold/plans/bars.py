@@ -82,9 +82,11 @@ def quarter_hour_bar_update(spark: SparkSession, data_dir: str, target: str | No
 
 
 def daily_bar_update(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Daily spot bars (open 00:00 UTC, 08:00 local): each local date holds
-    the latest fetch of its bars."""
-    return _stored(daily_bars(spark, data_dir), target, "bars-1d")
+    """Daily spot bars (open 00:00 UTC, 08:00 local). A local date that the
+    responses have bars of is replaced as a whole; other dates stay."""
+    bars, target = daily_bars(spark, data_dir), target or fresh_path(spark, "bars-1d")
+    store.write_by_day(bars, target, sort_by=["symbol"])
+    return store.read_as(bars, target)
 
 
 def perp_hourly_bar_update(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

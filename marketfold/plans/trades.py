@@ -193,7 +193,8 @@ def trade_history_repair(spark: SparkSession, data_dir: str, target: str | None
     added = store.append_new_keys(spark, new, target, key, sort_by=key)
     store.write_report(added.groupBy("symbol", "date", "source").agg(F.count(F.lit(1)).alias("trades")), "trades-added-report", report)
     kept = T.trades_first_arrival(stored, tz).select(*STORED_TRADE_COLUMNS, F.lit("stored").alias("source"))
-    return kept.unionByName(store.read_as(new, target))
+    # A trade added by an earlier run may have reached the stored table since.
+    return kept.unionByName(store.not_stored(store.read_as(new, target), stored.select(*key), key))
 
 
 def localize_times(spark: SparkSession, data_dir: str, tz=LOCAL_TZ) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketfold.functions.parse import to_double, to_long
+from marketfold.functions.parse import payload_items, to_double, to_long
 from marketfold.functions.times import epoch_millis
 from marketfold.operators.dedup import RESPONSE_ARRIVAL, first_arrival
 
@@ -19,8 +19,7 @@ FUNDING_COLUMNS = ["venue", "symbol", "funding_time", "funding_rate", "mark_pric
 
 def _items(responses: DataFrame, venue: str) -> DataFrame:
     sel = responses.filter(F.col("venue") == venue)
-    return sel.select("venue", "fetched_at", "response_id",
-                      F.posexplode(F.from_json("payload", "array<map<string,string>>")).alias("pos", "item"))
+    return payload_items(sel, "venue", "fetched_at", "response_id")
 
 
 def decode_venue_a(responses: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketfold.functions.parse import to_long, to_price, to_qty
+from marketfold.functions.parse import payload_items, to_long, to_price, to_qty
 from marketfold.functions.times import LOCAL_TZ, epoch_millis, interval_seconds, local_date, plus_seconds
 
 BAR_VALUE_COLUMNS = [
@@ -39,11 +39,7 @@ OPTION_FIELD_MAP = {
 def decode_positional_bars(responses: DataFrame) -> DataFrame:
     """Spot / perpetual bars: ``[open ms, o, h, l, c, vol, close ms, quote vol,
     trades, taker vol, taker quote vol, unused]`` per item."""
-    items = F.from_json("payload", "array<array<string>>")
-    exploded = responses.select(
-        "market", "interval", "symbol", "fetched_at", "response_id",
-        F.posexplode(items).alias("pos", "item"),
-    )
+    exploded = payload_items(responses, "market", "interval", "symbol", "fetched_at", "response_id", schema="array<string>")
     i = F.col("item")
     return exploded.select(
         "market", "interval", "symbol",
@@ -64,11 +60,7 @@ def decode_positional_bars(responses: DataFrame) -> DataFrame:
 
 def decode_option_bars(responses: DataFrame) -> DataFrame:
     """Option bars from keyed objects; items lacking any key are skipped."""
-    items = F.from_json("payload", "array<map<string,string>>")
-    exploded = responses.select(
-        "market", "interval", "symbol", "fetched_at", "response_id",
-        F.posexplode(items).alias("pos", "item"),
-    )
+    exploded = payload_items(responses, "market", "interval", "symbol", "fetched_at", "response_id")
     m = F.col("item")
     complete = F.lit(True)
     for k in OPTION_BAR_KEYS:
