@@ -108,25 +108,60 @@ def upsert_by_day(spark: SparkSession, new: DataFrame, target: str, key: Sequenc
     write_by_day(_checkpointed(spark, one), target, partition_by, sort_by=key)
 
 
+#: Folder beside the partitions of a table that tells which keys each partition holds; readers skip such names.
+KEY_RANGES = "_key_ranges"
+
+
+def key_ranges(rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ("date",)) -> DataFrame:
+    """Per partition and group of keys -- all of the key but its last column, the
+    number -- the lowest and highest number, and whether a key has none."""
+    *group, number = key
+    return rows.groupBy(*partition_by, *group).agg(
+        F.min(number).alias("lowest"), F.max(number).alias("highest"), (F.count(F.lit(1)) > F.count(number)).alias("unnumbered"))
+
+
+def stored_near(stored: DataFrame, ranges: DataFrame, new: DataFrame, key: Sequence[str],
+                partition_by: Sequence[str] = ("date",)) -> DataFrame:
+    """The stored rows of the partitions that can hold a key of ``new``: those where a
+    range of the same group meets one of the new ranges.
+
+    Numbers rise with time, so a batch of recent trades meets recent partitions only,
+    however long the history and however many symbols the batch has. Only the names of
+    these partitions reach the plan, as a filter that rules out all other files.
+    """
+    group = key[:-1]
+    a, b = key_ranges(new, key, partition_by).alias("a"), ranges.alias("b")
+    same = reduce(and_, [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in group])
+    meet = (F.col("a.lowest") <= F.col("b.highest")) & (F.col("b.lowest") <= F.col("a.highest"))
+    both = F.col("a.unnumbered") & F.col("b.unnumbered")
+    found = a.join(b, same & (F.coalesce(meet, F.lit(False)) | both)).select(*[f"b.{c}" for c in partition_by]).distinct().collect()
+    for c in partition_by:
+        values = {row[c] for row in found}
+        named = F.col(c).isin([v for v in values if v is not None])
+        stored = stored.filter(named | F.col(c).isNull() if None in values else named)
+    return stored
+
+
 def append_new_keys(spark: SparkSession, new: DataFrame, target: str, key: Sequence[str],
                     partition_by: Sequence[str] = ("date",), sort_by: Sequence[str] = ()) -> DataFrame:
     """Append the rows of ``new`` whose key is not stored yet; stored rows win
     and untouched partitions keep their files. Returns the appended rows.
 
     ``new`` must already hold one row per key. A key counts as stored whatever
-    its partition, and null equals null. Of the stored rows only those within
-    the range of the new keys are read; files are sorted by key, so their
-    statistics rule out most.
+    its partition, and null equals null. Only partitions that can hold one of the
+    new keys are read: a folder in the table keeps the key ranges of each. Ranges are
+    written before their rows, so a lost job leaves a range too many, never one too
+    few; a table without the folder gets it from its rows.
     """
-    stored = read_if_exists(spark, target)
-    fresh = new
+    stored, at = read_if_exists(spark, target), f"{target}/{KEY_RANGES}"
+    fresh = new = _checkpointed(spark, new)
     if stored is not None:
-        new = _checkpointed(spark, new)
-        ends = new.agg(*[f(k).alias(f"{f.__name__}_{k}") for k in key for f in (F.min, F.max)]).first()
-        for k in key:
-            stored = stored.filter(F.col(k).between(ends[f"min_{k}"], ends[f"max_{k}"]) | F.col(k).isNull())
-        fresh = not_stored(new, stored, key)
-    fresh = _checkpointed(spark, fresh)
+        ranges = read_if_exists(spark, at)
+        if ranges is None:
+            key_ranges(stored, key, partition_by).write.parquet(at)
+            ranges = spark.read.parquet(at)
+        fresh = _checkpointed(spark, not_stored(new, stored_near(stored, ranges, new, key, partition_by), key))
+    key_ranges(fresh, key, partition_by).coalesce(1).write.mode("append").parquet(at)
     _clustered(fresh, partition_by, sort_by).write.mode("append").partitionBy(*partition_by).parquet(target)
     return fresh
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,6 +100,37 @@ def test_stream_closed_bars_equals_batch_bars_before_watermark(spark, scratch, s
     assert_same(spark_rows(got), spark_rows(exp.drop("interval")), "closed bars")
 
 
+def test_a_trade_counts_once_though_its_copies_lie_in_two_minutes(spark, scratch):
+    start = dt.datetime(2025, 11, 1)
+    schema = tables.read_table(spark, SF, "spot_trades").schema
+
+    def land(name, *rows):
+        full = [{"symbol": "X", "trade_id": i, "trade_time": start + dt.timedelta(seconds=at), "price": Decimal(price), "qty": Decimal(1), "quote_qty": Decimal(1),
+                 "is_buyer_maker": True, "is_best_match": True, "fetched_at": start + dt.timedelta(days=1, seconds=fetched), "time_text": "", "batch": "b", "pos": k}
+                for k, (i, at, price, fetched) in enumerate(rows)]
+        spark.createDataFrame([tuple(r[f.name] for f in schema) for r in full], schema).coalesce(1).write.parquet(f"{scratch}/landing/{name}")
+
+    def run():
+        found = streams.stream_closed_bars(spark, f"{scratch}/landing", f"{scratch}/bars", f"{scratch}/checkpoint", name_glob="*.parquet")
+        return sorted(((r.open_time - start).seconds // 60, r.trade_count, r.open) for r in found.collect())
+
+    # trade 1 lands twice in one file, trade 2 again after a restart, both in another minute
+    land("first", (1, 70, 9, 5), (1, 30, 5, 1), (2, 40, 6, 1), (3, 700, 7, 1))
+    assert run() == [(0, 2, 5)]
+    land("second", (2, 130, 8, 9), (4, 140, 4, 9), (5, 20, 3, 9), (6, 1500, 1, 9))
+    assert run() == [(0, 2, 5), (2, 1, 4), (11, 1, 7)]
+    assert run() == [(0, 2, 5), (2, 1, 4), (11, 1, 7)]
+
+
+def test_a_repeated_micro_batch_writes_the_same_bars(spark, scratch):
+    batch = tables.read_table(spark, SF, "spot_trades")
+    write = streams.closed_bar_writer(spark, f"{scratch}/bars", 600)
+    write(batch, 0)
+    once = spark_rows(spark.read.parquet(f"{scratch}/bars"))
+    write(batch, 0)
+    assert once and spark_rows(spark.read.parquet(f"{scratch}/bars")) == once
+
+
 def test_rollup_from_minutes_equals_direct_build(spark):
     t = trades.trades_first_arrival(spark, SF).filter(F.col("price").isNotNull())
     built = build_bars(t)
