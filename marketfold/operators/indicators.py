@@ -76,13 +76,10 @@ def price_changes(bars: DataFrame, block_seconds: int, value: str = "close",
     )
 
 
-# --- the recursion, run inside tasks on pandas blocks ------------------------
+# --- the recursion, run inside tasks on pandas blocks; no step is taken in Python per bar ---
 
 def _decay_weight(alpha: float, steps: int) -> float:
-    w = 1.0
-    for _ in range(steps):
-        w *= 1.0 - alpha
-    return w
+    return (1.0 - alpha) ** steps
 
 
 def _step(y: float, x: float, w: float, alpha: float) -> float:
@@ -91,44 +88,30 @@ def _step(y: float, x: float, w: float, alpha: float) -> float:
     return (w * y + alpha * x) / (w + alpha)
 
 
+def _mean(x: np.ndarray, alpha: float) -> np.ndarray:
+    """The recursive mean after each row; the first row must hold a value."""
+    return pd.Series(x).ewm(alpha=alpha, adjust=False, ignore_na=False).mean().to_numpy()
+
+
 def _summarise(x: np.ndarray, alpha: float):
     """Summary of one block for one series: rows, values seen, nulls before
     the first value, nulls after the last, the first value, and the affine
     map (A, B) of the steps after the first value."""
-    rows = len(x)
-    seen = ~np.isnan(x)
-    nn = int(seen.sum())
-    if nn == 0:
+    rows, idx = len(x), np.flatnonzero(~np.isnan(x))
+    if not len(idx):
         return rows, 0, rows, rows, math.nan, 1.0, 0.0
-    idx = np.flatnonzero(seen)
+    weight = (1.0 - alpha) ** np.diff(idx)
+    from_zero = x[idx[0]:].copy()
+    from_zero[0] = 0.0  # leaves what the later values add by themselves
     lead, trail = int(idx[0]), int(rows - 1 - idx[-1])
-    a_tot, b_tot, wt = 1.0, 0.0, 1.0
-    for v in x[idx[0] + 1:]:
-        wt *= 1.0 - alpha
-        if v == v:
-            a = wt / (wt + alpha)
-            b = alpha * v / (wt + alpha)
-            a_tot, b_tot = a * a_tot, a * b_tot + b
-            wt = 1.0
-    return rows, nn, lead, trail, float(x[idx[0]]), a_tot, b_tot
+    return rows, len(idx), lead, trail, float(x[idx[0]]), float(np.prod(weight / (weight + alpha))), float(_mean(from_zero, alpha)[-1])
 
 
 def _replay(x: np.ndarray, alpha: float, period: int, seeded: bool, y: float, n: int, k: int) -> np.ndarray:
-    out = np.full(len(x), np.nan)
-    wt = _decay_weight(alpha, k)
-    for i, v in enumerate(x):
-        if seeded:
-            wt *= 1.0 - alpha
-        if v == v:
-            if seeded:
-                y = _step(y, v, wt, alpha)
-            else:
-                y, seeded = v, True
-            n += 1
-            wt = 1.0
-        if seeded and n >= period:
-            out[i] = y
-    return out
+    """The means of a block that is entered with mean ``y`` of ``n`` values, ``k`` nulls after the last."""
+    seen = n + np.cumsum(~np.isnan(x))
+    before = np.concatenate([[y], np.full(k, np.nan)]) if seeded else np.zeros(0)
+    return np.where(seen >= period, _mean(np.concatenate([before, x]), alpha)[len(before):], np.nan)
 
 
 SUMMARY_SCHEMA = StructType([
