@@ -104,8 +104,8 @@ class Languages:
         self.roots = np.array(self.roots, np.int64)[:, None]
         self.bits = np.array([log2(len(text) + 2) for text in spelled])
 
-    def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Phrases (rows: languages, columns: texts) that the texts are cut into."""
+    def phrases(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Phrases (rows: languages, columns: texts) that the texts are cut into, and letters that the labelled text lacks."""
         n = np.array([max(1, -(-len(t) // STRETCH)) for t in texts])
         lanes = np.full((n.sum(), STRETCH), -1, np.int64)
         flat, first = lanes.reshape(-1), np.concatenate([[0], np.cumsum(n)])
@@ -113,7 +113,7 @@ class Languages:
             flat[first[i] * STRETCH : first[i] * STRETCH + len(text)] = text
         lanes = np.ascontiguousarray(lanes.T)
         state = np.broadcast_to(self.roots, (len(self.names), n.sum())).copy()
-        count = np.ones(state.shape, np.int64)
+        count, lacking = np.ones(state.shape, np.int64), np.zeros(state.shape, np.int64)
         for symbols in lanes:
             there = symbols >= 0
             symbol = np.where(there, symbols, 0)
@@ -122,7 +122,8 @@ class Languages:
             again = self.steps[self.roots + symbol]
             state = np.where(to == 0, np.where(again == 0, self.roots, again), to)
             count += ends
-        return np.add.reduceat(count, first[:-1], axis=1)
+            lacking += ends & (again == 0)
+        return np.add.reduceat(count, first[:-1], axis=1), np.add.reduceat(lacking, first[:-1], axis=1)
 
     def best(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The language of each text, and by what share its entropy is below the runner-up's."""
@@ -130,7 +131,12 @@ class Languages:
         has_letter = [bool(s.any()) for s in spelled]
         if not self.names:
             return [UNKNOWN] * len(texts), [0.0] * len(texts)
-        entropy = self.phrases([_no_double_gaps(self.symbol[s]) for s in spelled]) * self.bits[:, None]
+        parsed = [_no_double_gaps(self.symbol[s]) for s in spelled]
+        phrases, lacking = self.phrases(parsed)
+        size = np.array([len(p) for p in parsed]) + phrases
+        share = phrases / size
+        ends = -size * (share * np.log2(share) + (1 - share) * np.log2(np.maximum(1 - share, 1e-12)))
+        entropy = phrases * self.bits[:, None] + ends + lacking * log2(self.width)
         order = np.argsort(entropy, axis=0, kind="stable")
         least = np.take_along_axis(entropy, order, 0)
         score = 1 - least[0] / least[1] if len(self.names) > 1 else np.ones(len(texts))

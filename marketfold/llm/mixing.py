@@ -103,19 +103,16 @@ def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     of docs that clash with the new ones are replaced.
     """
     new = ("size", "source_size", "target", "passes", "taken")
-    docs = docs.drop(*new).withColumn("size", word_count(F.col("text"))).withColumn("mix_key", F.xxhash64(F.lit(seed), "doc_id", "text"))
-    cut = cuts(docs.select("source", F.col("mix_key").alias("key"), "size").checkpoint())
+    docs = docs.drop(*new).withColumn("size", word_count(F.col("text"))).alias("doc")
+    key = F.xxhash64(F.lit(seed), "doc.doc_id", "doc.text")
+    cut = cuts(docs.select("source", key.alias("key"), "size").checkpoint()).alias("cut")
     last = (
-        F.when(F.col("cut_key").isNull() | (F.col("mix_key") > F.col("cut_key")), 0)
-        .when(F.col("mix_key") < F.col("cut_key"), F.col("size"))
-        .otherwise(F.floor(F.col("size") * F.col("cut_share") + 1e-6))
-    )
-    cut = cut.withColumnRenamed("source", "mix_source")
-    return (
-        docs.join(cut, F.col("source").eqNullSafe(F.col("mix_source")), "left")
-        .withColumn("taken", (F.col("passes") * F.col("size") + last).cast("long"))
-        .drop("mix_source", "mix_key", "cut_key", "cut_share")
+        F.when(F.col("cut.cut_key").isNull() | (key > F.col("cut.cut_key")), 0)
+        .when(key < F.col("cut.cut_key"), F.col("doc.size"))
+        .otherwise(F.floor(F.col("doc.size") * F.col("cut.cut_share") + 1e-6))
     )
+    taken = (F.col("cut.passes") * F.col("doc.size") + last).cast("long")
+    return docs.join(cut, F.col("doc.source").eqNullSafe(F.col("cut.source")), "left").select("doc.*", "cut.source_size", "cut.target", "cut.passes", taken.alias("taken"))
 
 
 def first_words(text: Column, n: Column) -> Column:
@@ -125,18 +122,24 @@ def first_words(text: Column, n: Column) -> Column:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: a row for each time that a document is taken, cut where it is taken in part."""
-    names = docs.columns
-    whole = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(F.lit(0)).cast("int")
-    part = (F.col("taken") - F.col("whole") * F.col("size")).alias("part")
-    rows = mix(docs).withColumn("whole", whole).withColumn("part", part)
-    copies = F.array_repeat(F.lit(0).cast("long"), F.col("whole"))
-    copies = F.when(F.col("part") > 0, F.concat(copies, F.array("part"))).otherwise(copies)
-    rows = rows.withColumn("cut_at", F.explode(copies))
-    rows = rows.withColumn("text", F.when(F.col("cut_at") > 0, first_words(F.col("text"), F.col("cut_at"))).otherwise(F.col("text")))
-    if "n_chars" in names:
-        rows = rows.withColumn("n_chars", F.when(F.col("cut_at") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return rows.select(*names)
+    """The mix itself: a row for each time that a document is taken, cut where it is taken in part.
+
+    Other columns of docs are kept as they are, whatever their names. Documents without a
+    word are not taken, and an empty table gives no rows.
+    """
+    own = docs.select("doc_id", "source", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    size, taken = F.col("size"), F.col("taken")
+    whole = F.when(size > 0, F.floor(taken / size)).otherwise(F.lit(0)).cast("int")
+    part = taken - whole * size
+    copies = F.array_repeat(F.lit(0).cast("long"), whole)
+    copies = F.when(part > 0, F.concat(copies, F.array(part))).otherwise(copies)
+    rows = mix(own).select("row", F.explode(copies).alias("cut_at"))
+    is_cut = F.col("cut_at") > 0
+    rows = rows.withColumn("cut_text", F.when(is_cut, first_words(F.col("row.text"), F.col("cut_at"))).otherwise(F.col("row.text")))
+    changed = {"text": F.col("cut_text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(is_cut, F.length("cut_text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+    return rows.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

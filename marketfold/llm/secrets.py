@@ -27,7 +27,7 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: Where a credential may stand; group 1 or 2 is its value.
 _CONTEXT = re.compile(
     r"""(?ai:\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|credentials?)\b|_key\b|\bbearer\b|\bauthorization\b)"""
-    r"""["']?\x20{0,4}(?:[:=]{1,2}>?|(?<=[Bb]earer)|\bis\b)\x20{0,4}["']?(?:(?ai:bearer|basic)\x20{1,4})?([^\s"'<>,;]{6,})|://[^\s/:@]{1,64}:([^\s/@]{6,})@"""
+    r"""["']?\x20{0,4}(?:[:=]{1,2}>?|(?<=[Bb]earer)|\bis\b)\x20{0,4}["']?(?:(?ai:bearer|basic)\x20{1,4})?([^\s"'<>,;]{6,})|://[^\s/:@]++:([^\s/@]{6,})@"""
 )
 
 #: Guesses (as powers of ten) from which a value counts as a secret.
@@ -43,7 +43,12 @@ _RANK = {word: log10(i + 2) for i, word in enumerate(COMMON)}
 _LONGEST = max(map(len, COMMON))
 ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _STEPS = {a + b for row in ROWS for a, b in zip(row, row[1:])} | {b + a for row in ROWS for a, b in zip(row, row[1:])}
-_DATE = re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
+#: Years, and dates with the year first or last, with the guesses for each.
+_DATES = (
+    (re.compile(r"(?:19|20)\d\d"), 2.0),
+    (re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])"), 4.0),
+    (re.compile(r"(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\1(?:19|20)\d\d"), 4.0),
+)
 #: Guesses for a word of the documents, of which up to WORDS are known.
 _DICTIONARY = 5.0
 WORDS = 10 ** int(_DICTIONARY)
@@ -52,8 +57,8 @@ LEAST_DOCUMENTS, SHORTEST_WORD, LONGEST_WORD = 3, 6, 32
 _LETTERS = re.compile(rf"[^\W\d_]{{{SHORTEST_WORD},}}")
 #: Different words that a task counts before it sends them on.
 _COUNTED_TOGETHER = 200_000
-#: Guesses for a character on its own, and for where a further part begins.
-_CHARACTER, _PART = 1.0, 0.5
+#: Guesses for a character on its own, for where a further part begins, and for a repeat and a walk of any length.
+_CHARACTER, _PART, _REPEAT, _WALK = 1.0, 0.5, 1.5, 2.0
 
 
 def common_words(texts: DataFrame) -> frozenset[str]:
@@ -91,42 +96,43 @@ def common_words(texts: DataFrame) -> frozenset[str]:
     return frozenset() if least is None else frozenset(row["word"] for row in counts.where(F.col("class") >= least).select("word").collect())
 
 
+class _Run:
+    """The cheapest way into a part that may begin anywhere in a run of like steps, from three characters on."""
+
+    def __init__(self) -> None:
+        self.first, self.least = 0, float("inf")
+
+    def into(self, end: int, goes_on: bool, at: list[float]) -> float:
+        """Costs before the part that ends here; ``goes_on``: the last two characters make a step."""
+        if not goes_on:
+            self.first, self.least = end - 1, float("inf")
+        if end - 3 >= self.first:
+            self.least = min(self.least, at[end - 3])
+        return self.least
+
+
 def guesses(value: str, words: Set[str] = frozenset()) -> float:
     """Power of ten of the guesses that the cheapest segmentation of value needs.
 
-    Takes time in proportion to the length: each position offers its longest date,
-    repeat and walk, the known words that start there, and itself.
+    A part is a common or known word, a date, a repeat or a walk of three characters or
+    more, or single characters. Takes time in proportion to the length.
     """
     low, n = value.lower(), len(value)
     if len(low) != n:
         low = value
-    cost = [0.0] + [float("inf")] * n
-    repeat_end = walk_end = 0
-    for i in range(n):
-        at = cost[i] + _PART * (i > 0)
-        # a character joins a span of such characters without a new part
-        cost[i + 1] = min(cost[i + 1], cost[i] + _CHARACTER)
-        offers = []
-        for j in range(i + 3, min(n, i + _LONGEST) + 1):
-            if low[i:j] in _RANK:
-                offers.append((j, _RANK[low[i:j]]))
-        if date := _DATE.match(low, i):
-            offers.append((date.end(), 2.0 if date.end() - i == 4 else 4.0))
-        if i >= repeat_end - 1:
-            repeat_end = i + 1
-            while repeat_end < n and low[repeat_end] == low[i]:
-                repeat_end += 1
-            if repeat_end - i >= 3:
-                offers.append((repeat_end, _CHARACTER + log10(repeat_end - i)))
-        if i >= walk_end - 1:
-            walk_end = i + 1
-            while walk_end < n and low[walk_end - 1 : walk_end + 1] in _STEPS:
-                walk_end += 1
-            if walk_end - i >= 3:
-                offers.append((walk_end, 1.5 + log10(walk_end - i)))
+    cost, at = [0.0] + [float("inf")] * n, []
+    repeat, walk = _Run(), _Run()
+    for i in range(n + 1):
+        if i:
+            # a character joins a span of such characters without a new part
+            step = low[i - 2 : i] if i > 1 else ""
+            cost[i] = min(cost[i], cost[i - 1] + _CHARACTER, repeat.into(i, step == 2 * low[i - 1], at) + _REPEAT, walk.into(i, step in _STEPS, at) + _WALK)
+        at.append(cost[i] + _PART * (i > 0))
+        offers = [(j, _RANK[low[i:j]]) for j in range(i + 3, min(n, i + _LONGEST) + 1) if low[i:j] in _RANK]
+        offers += [(m.end(), guess) for pattern, guess in _DATES if (m := pattern.match(low, i))]
         offers += [(j, _DICTIONARY) for j in range(i + SHORTEST_WORD, min(n, i + LONGEST_WORD) + 1) if low[i:j] in words]
         for j, guess in offers:
-            cost[j] = min(cost[j], at + guess)
+            cost[j] = min(cost[j], at[i] + guess)
     return cost[n]
 
 
@@ -146,7 +152,8 @@ SCHEMA = "n_assign long, n_access long, n_hex long, n_guess long, base_sha256 st
 def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """docs with counts by kind, the digest of the format spans, and all spans as text.
 
-    A null or empty text has no spans. Columns of docs that clash with the new ones
+    A null or empty text has no spans, and a text of any length takes time in proportion to
+    it. An empty table gives no rows. Columns of docs that clash with the new ones
     are replaced; repeated rows get equal results.
     """
     words = common_words(docs.select(text))
