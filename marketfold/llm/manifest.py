@@ -104,8 +104,10 @@ def write(leaves: DataFrame, path: str) -> None:
 
     ``row`` is a struct that proofs return with the leaf. Null groups and keys come first;
     rows of equal keys are ordered by digest. Without leaves, the manifest has no root.
+    The leaves are stored first, so the rows that they stand for are read once.
     """
-    subroots = _store(leaves, f"{path}/rows")
+    leaves.write.parquet(f"{path}/leaves")
+    subroots = _store(leaves.sparkSession.read.schema(leaves.schema).parquet(f"{path}/leaves"), f"{path}/rows")
     groups = subroots.select(F.lit(None).cast("string").alias("grp"), F.col("grp").alias("key"), "digest", F.struct("grp").alias("row"))
     _store(groups, f"{path}/groups").select("digest").write.parquet(f"{path}/root")
 
