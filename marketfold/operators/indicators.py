@@ -125,6 +125,7 @@ STATE_SCHEMA = StructType([
     StructField("_key", StringType()), StructField("_blk", LongType()), StructField("_s", IntegerType()),
     StructField("seeded", BooleanType()), StructField("y", DoubleType()),
     StructField("n", LongType()), StructField("k", LongType()),
+    StructField("y_end", DoubleType()), StructField("n_end", LongType()), StructField("k_end", LongType()),
 ])
 
 
@@ -137,6 +138,18 @@ def recursive_means(df: DataFrame, series: dict, key: str = "symbol", order: str
     ``k`` nulls the update weight is ``(1 - alpha) ** (k + 1)``), and is null
     until ``period`` values have been seen. ``df`` must carry ``block``.
     """
+    return continued_means(df, series, key, order, block)[0]
+
+
+def continued_means(df: DataFrame, series: dict, key: str = "symbol", order: str = "open_time",
+                    block: str = "_blk", entering: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``recursive_means`` and the states it passes through, for a later call to go on from.
+
+    A state has the key ``_key``, the number ``_s`` of an entry of ``series``, its mean ``y``
+    before any masking, the ``n`` values seen and the ``k`` nulls after the last of them.
+    ``entering`` holds at most one per key and entry, which stands for all rows before ``df``.
+    The second result has one per block, ``_blk``, as ``y_end``, ``n_end`` and ``k_end``.
+    """
     names = list(series)
     specs = [(series[n][0], 1.0 / series[n][1], int(series[n][1])) for n in names]
     values = list(dict.fromkeys(v for v, _, _ in specs))
@@ -156,18 +169,21 @@ def recursive_means(df: DataFrame, series: dict, key: str = "symbol", order: str
             rows.append((pdf["_key"].iat[0], int(pdf[block].iat[0]), s, *_summarise(x, alpha)))
         return pd.DataFrame(rows, columns=summary_schema.fieldNames())
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
+    def fold(pdf: pd.DataFrame, start: pd.DataFrame | None) -> pd.DataFrame:
+        out, known = [], {}
+        if start is not None and len(start):
+            known = {s: (n > 0, y, n, k) for s, y, n, k in zip(*[start[c].tolist() for c in ("_s", "y", "n", "k")])}
         for s, grp in pdf.groupby("_s"):
             alpha = specs[int(s)][1]
             grp = grp.sort_values("_blk")
-            seeded, y, n, k = False, math.nan, 0, 0
+            seeded, y, n, k = known.get(s, (False, math.nan, 0, 0))
             cols = [grp[c].tolist() for c in ("_key", "_blk", "rows", "nn", "lead", "trail", "x_first", "a", "b")]
             for key_, blk, rows, nn, lead, trail, x_first, a, b in zip(*cols):
-                out.append((key_, blk, int(s), seeded, y, n, k))
+                before = (key_, blk, int(s), seeded, y, n, k)
                 if nn == 0:
                     if seeded:
                         k += int(rows)
+                    out.append((*before, y, n, k))
                     continue
                 if seeded:
                     y1 = _step(y, x_first, _decay_weight(alpha, k + int(lead) + 1), alpha)
@@ -176,10 +192,14 @@ def recursive_means(df: DataFrame, series: dict, key: str = "symbol", order: str
                 y = a * y1 + b
                 n += int(nn)
                 k = int(trail)
+                out.append((*before, y, n, k))
         return pd.DataFrame(out, columns=state_schema.fieldNames())
 
     summaries = slim.groupBy("_key", block).applyInPandas(summarise, summary_schema)
-    states = summaries.groupBy("_key").applyInPandas(fold, state_schema)
+    if entering is None:
+        states = summaries.groupBy("_key").applyInPandas(lambda pdf: fold(pdf, None), state_schema)
+    else:
+        states = summaries.groupBy("_key").cogroup(entering.groupBy("_key")).applyInPandas(fold, state_schema)
 
     out_schema = StructType(keyed.schema.fields + [StructField(n, DoubleType()) for n in names])
 
@@ -198,7 +218,7 @@ def recursive_means(df: DataFrame, series: dict, key: str = "symbol", order: str
         return pdf[out_schema.fieldNames()]
 
     result = keyed.groupBy("_key", block).cogroup(states.groupBy("_key", block)).applyInPandas(replay, out_schema)
-    return result.drop("_key")
+    return result.drop("_key"), states
 
 
 def rsi_from_means(gain: str, loss: str):

@@ -96,12 +96,11 @@ def upsert_by_day(spark: SparkSession, new: DataFrame, target: str, key: Sequenc
     of a touched partition are carried over. Re-running with the same rows
     changes nothing.
     """
-    cols = new.columns
-    stored = read_if_exists(spark, target)
-    if stored is None:  # nothing to replace, so files can go straight to their folders
+    if read_if_exists(spark, target) is None:  # nothing to replace, so files can go straight to their folders
         _clustered(new, partition_by, key).write.mode("append").partitionBy(*partition_by).parquet(target)
         return
-    old = _touched(stored.select(*cols), new, partition_by).withColumn("_src", F.lit(0))
+    stored = read_as(new, target)  # left to itself, Spark takes a folder named interval=1d for the number 1.0
+    old = _touched(stored, new, partition_by).withColumn("_src", F.lit(0))
     merged = old.unionByName(new.withColumn("_src", F.lit(1)))
     rule = F.lit(first_wins) if isinstance(first_wins, bool) else first_wins
     one = keep_by_rule(merged, key, rule, [*arrival, "_src"]).drop("_src")
