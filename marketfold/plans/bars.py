@@ -47,6 +47,10 @@ def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return _series(spark, data_dir, "spot", "1m", first_wins=True)
 
 
+def quarter_hour_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _series(spark, data_dir, "spot", "15m")
+
+
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return _series(spark, data_dir, "spot", "1d")
 
@@ -78,7 +82,7 @@ def minute_bar_update(spark: SparkSession, data_dir: str, target: str | None = N
 
 def quarter_hour_bar_update(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fifteen-minute spot bars: closed bars only, newest fetch winning."""
-    return _stored(_series(spark, data_dir, "spot", "15m"), target, "bars-15m")
+    return _stored(quarter_hour_bars(spark, data_dir), target, "bars-15m")
 
 
 def daily_bar_update(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
