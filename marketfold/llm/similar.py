@@ -294,12 +294,10 @@ def classes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("class")).union(edges.select(F.col("b").alias("node"), F.col("b").alias("class"))).distinct()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id of docs (doc_id, text).
+def _classified(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles, set_id, component_id of docs, and whether the text is the one that its class keeps.
 
-    ``component_id`` is the least doc_id that links lead to, the row's own included. A null,
-    empty or blank text has no shingles and links with nothing. Rows that repeat a doc_id
-    are judged by their own text; null doc_ids never are the least unless alone.
+    That is the text of the least doc_id; of several with this doc_id, the one of the least set_id.
     """
     info = describe(docs).checkpoint()
     sets = info.where("n_shingles > 0").groupBy("set_id").agg(
@@ -312,21 +310,45 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.withColumn("chosen", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))).join(chosen, "chosen", "left_semi")
     found = classes(links(shingled(texts).where(F.size("shingles") > 0).checkpoint()))
     rooted = sets.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
-    least = rooted.groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    by_set = rooted.join(least, "class").select("set_id", "component_id")
-    return info.join(by_set, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("component_id") == _NO_ID, F.lit(None)).otherwise(F.coalesce("component_id", "doc_id")).alias("component_id")
-    )
+    first = rooted.groupBy("class").agg(F.min(F.struct("doc_id", "set_id")).alias("first"))
+    by_set = rooted.join(first, "class").select("set_id", F.col("first.doc_id").alias("component_id"), (F.col("set_id") == F.col("first.set_id")).alias("leads"))
+    component = F.when(F.col("component_id") == _NO_ID, F.lit(None)).otherwise(F.coalesce("component_id", "doc_id"))
+    leads = F.coalesce("leads", F.lit(True)) & (F.col("set_id").isNull() | component.eqNullSafe(F.col("doc_id")))
+    return info.join(by_set, "set_id", "left").select("doc_id", "n_shingles", "set_id", component.alias("component_id"), leads.alias("kept"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id of docs (doc_id, text).
+
+    ``component_id`` is the least doc_id that links lead to, the row's own included. A null,
+    empty or blank text has no shingles and links with nothing. Rows that repeat a doc_id
+    are judged by their own text; null doc_ids never are the least unless alone.
+    """
+    return _classified(docs).select("doc_id", "n_shingles", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """docs with one document of each class, the one of least doc_id. Of rows that repeat doc_id and text one stays."""
-    classed = near_duplicates(docs).checkpoint()
-    extra = tables.small(classed.where("doc_id <> component_id").select("doc_id").distinct())
-    repeated = tables.small(classed.where("doc_id = component_id and n_shingles > 0").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    kept = docs.join(extra, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    """docs with one row of each class of near duplicates, one of the least doc_id.
+
+    Rows whose text has no words all stay. Rows are told apart by doc_id; those that lack one or
+    share it with other rows, by their text as well, so that each is judged by its own class. A
+    class without any doc_id keeps one row too. An empty table gives an empty one.
+    """
+    classed = _classified(docs).checkpoint()
+    ids = classed.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("kept").alias("kept"))
+    settled = tables.small(ids.where("rows > 1 or not kept").select(F.col("doc_id").alias("_id"), (F.col("rows") > 1).alias("_repeated")))
+    own, whole = F.col("doc_id").cast("long").alias("_id"), F.struct(*docs.columns).alias("_row")
+    alone = docs.select(own, whole).where("_id is not null").join(settled, "_id", "left_anti")
+
+    unsettled = docs.select(own, whole, "text", F.xxhash64("text").alias("_text"))
+    repeated = unsettled.join(settled.where("_repeated"), "_id", "left_semi")
+    unsettled = repeated.unionByName(unsettled.where("_id is null")).checkpoint()
+    sets = describe(unsettled.select(F.col("_text").alias("doc_id"), "text")).select(F.col("doc_id").alias("_text"), "set_id").distinct()
+    judged = unsettled.join(sets, "_text").select("_id", "_row", "set_id")
+    first = classed.where("kept and set_id is not null").select(F.col("doc_id").alias("_first"), F.col("set_id").alias("_set")).distinct()
+    leading = judged.join(first, (F.col("set_id") == F.col("_set")) & F.col("_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["set_id"])
+    kept = alone.select("_row").unionByName(leading.select("_row")).unionByName(judged.where("set_id is null").select("_row"))
+    return kept.select("_row.*")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
