@@ -8,11 +8,16 @@ probe (or, for the nearby-trade lookup, lie within k non-empty buckets of
 one) are sorted; the rest of the trades feed a partial aggregation. The
 nearest lookup takes both directions from one scan. A busy symbol is spread
 over its buckets, and no pairs of probes and trades are ever formed.
+
+The per-bucket table can be given as ``summary``; then ``trades`` needs to hold
+the trades of the scanned buckets only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketfold.operators.sequence import bucket_of
@@ -25,7 +30,57 @@ def _bucket(ts: str, seconds: int):
     return bucket_of(F.unix_micros(F.col(ts)), seconds * 1_000_000)
 
 
-def asof(trades: DataFrame, probes: DataFrame, forward: bool = True, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def _first_and_last(first, last) -> list[Column]:
+    """The earliest and the latest trade of a group, of each time the one with the lowest ID."""
+    return [F.min(first).alias("first"), F.max_by(last, F.struct(last["trade_time"], -last["trade_id"])).alias("last")]
+
+
+def bucket_summary(trades: DataFrame, bucket_seconds: int = BUCKET_SECONDS, by: Sequence[str] = ()) -> DataFrame:
+    """Per symbol and time bucket (and the columns ``by``): the number of ``trades`` and
+    the ``first`` and ``last`` of them (time and ID). Trades without a time are left out."""
+    timed = trades.filter("trade_time is not null").withColumn("bucket", _bucket("trade_time", bucket_seconds))
+    trade = F.struct("trade_time", "trade_id")
+    return timed.groupBy(*by, "symbol", "bucket").agg(F.count(F.lit(1)).alias("trades"), *_first_and_last(trade, trade))
+
+
+def merged_summary(parts: DataFrame) -> DataFrame:
+    """One summary from those of several parts of the trades."""
+    return parts.groupBy("symbol", "bucket").agg(F.sum("trades").alias("trades"), *_first_and_last(F.col("first"), F.col("last")))
+
+
+def _numbered_buckets(summary: DataFrame, probes: DataFrame, bucket_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The buckets with trades, numbered by time (``_ord``), and those of the probes; both
+    with the number of trades before them (``_base``), the latter also with the number of
+    buckets before them (``_o``) and of all trades of the symbol (``_total``)."""
+    counts = summary.select("symbol", F.col("bucket").alias("_bk"), F.col("trades").alias("_n"))
+    marks = probes.select("symbol", _bucket("target_time", bucket_seconds).alias("_bk")).distinct()
+    # A probe's bucket has no count and comes before the one with its trades.
+    w = Window.partitionBy("symbol").orderBy("_bk", F.col("_n").asc_nulls_first())
+    before_row = w.rowsBetween(Window.unboundedPreceding, -1)
+    table = counts.unionByName(marks, allowMissingColumns=True).select(
+        "symbol", "_bk", "_n",
+        F.count("_n").over(before_row).alias("_o"),
+        F.coalesce(F.sum("_n").over(before_row), F.lit(0)).alias("_base"),
+        F.sum("_n").over(Window.partitionBy("symbol")).alias("_total"))
+    buckets = table.filter(F.col("_n").isNotNull()).select("symbol", "_bk", (F.col("_o") + 1).alias("_ord"), "_base")
+    return buckets, table.filter(F.col("_n").isNull()).select("symbol", "_bk", "_o", "_base", "_total")
+
+
+def _within(buckets: DataFrame, at_probe: DataFrame, reach: int) -> DataFrame:
+    return (at_probe.select("symbol", F.explode(F.sequence(F.col("_o") + 1 - reach, F.col("_o") + 1 + reach)).alias("_ord"))
+            .distinct().join(buckets, ["symbol", "_ord"]).select("symbol", "_bk"))
+
+
+def near_buckets(summary: DataFrame, probes: DataFrame, reach: int = 0, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """The buckets (symbol, bucket) whose trades a lookup of ``probes`` scans: the probes' own
+    and, for a ``reach`` above 0, so many with trades on both sides."""
+    if not reach:
+        return probes.select("symbol", _bucket("target_time", bucket_seconds).alias("bucket")).distinct()
+    return _within(*_numbered_buckets(summary, probes, bucket_seconds), reach).withColumnRenamed("_bk", "bucket")
+
+
+def asof(trades: DataFrame, probes: DataFrame, forward: bool = True, bucket_seconds: int = BUCKET_SECONDS,
+         summary: DataFrame | None = None) -> DataFrame:
     """Per probe (probe_id, symbol, target_time): the trade with the smallest
     time at or after the target (``forward``) or the largest time at or
     before it; among trades of that time the lowest ID. Adds ``trade_id``
@@ -49,14 +104,8 @@ def asof(trades: DataFrame, probes: DataFrame, forward: bool = True, bucket_seco
 
     # Edge trade of every non-empty bucket: the first one for a forward
     # lookup, the last one (lowest ID among its time) for a backward one.
-    tb = trades.select("symbol", "trade_time", "trade_id").withColumn("_bk", _bucket("trade_time", bucket_seconds))
-    if forward:
-        edge = tb.groupBy("symbol", "_bk").agg(F.min(F.struct("trade_time", "trade_id")).alias("_e"))
-    else:
-        e = F.max(F.struct(F.col("trade_time"), (-F.col("trade_id")).alias("neg_id"))).alias("_e")
-        edge = tb.groupBy("symbol", "_bk").agg(e).select(
-            "symbol", "_bk", F.struct(F.col("_e.trade_time").alias("trade_time"),
-                                      (-F.col("_e.neg_id")).alias("trade_id")).alias("_e"))
+    summary = summary or bucket_summary(trades, bucket_seconds)
+    edge = summary.select("symbol", F.col("bucket").alias("_bk"), F.col("first" if forward else "last").alias("_e"))
     # Every probe bucket gets a fill value (used only where the scan found
     # none), so the scan itself is not evaluated a second time.
     marks = probe_buckets.select("symbol", "_bk", F.lit(None).cast(edge.schema["_e"].dataType).alias("_e"), F.lit(1).alias("_mk"))
@@ -72,15 +121,16 @@ def asof(trades: DataFrame, probes: DataFrame, forward: bool = True, bucket_seco
                       m["trade_id"].alias("trade_id"), m["trade_time"].alias("trade_time"))
 
 
-def forward_asof(trades: DataFrame, probes: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    return asof(trades, probes, True, bucket_seconds)
+def forward_asof(trades: DataFrame, probes: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
+                 summary: DataFrame | None = None) -> DataFrame:
+    return asof(trades, probes, True, bucket_seconds, summary)
 
 
 def _diff_micros(a: str, b: str):
     return F.unix_micros(F.col(a)) - F.unix_micros(F.col(b))
 
 
-def _both_ways(trades: DataFrame, probes: DataFrame, bucket_seconds: int) -> DataFrame:
+def _both_ways(trades: DataFrame, probes: DataFrame, bucket_seconds: int, summary: DataFrame | None) -> DataFrame:
     """Per probe, the forward match (``f_id``, ``f_t``: smallest time at or
     after the target) and the backward match (``b_id``, ``b_t``: largest
     time at or before it), the lowest ID among equal times, from one union
@@ -103,12 +153,8 @@ def _both_ways(trades: DataFrame, probes: DataFrame, bucket_seconds: int) -> Dat
     scanned = (u.withColumn("_f", F.last(hit, ignorenulls=True).over(wf))
                 .withColumn("_b", F.last(hit, ignorenulls=True).over(wb)).filter(F.col("_kind") == 1))
 
-    tb = trades.select("symbol", "trade_time", "trade_id").withColumn("_bk", _bucket("trade_time", bucket_seconds))
-    edge = tb.groupBy("symbol", "_bk").agg(
-        F.min(F.struct("trade_time", "trade_id")).alias("_ef"),
-        F.max(F.struct(F.col("trade_time"), (-F.col("trade_id")).alias("neg_id"))).alias("_eb"))
-    edge = edge.select("symbol", "_bk", "_ef", F.struct(F.col("_eb.trade_time").alias("trade_time"),
-                                                        (-F.col("_eb.neg_id")).alias("trade_id")).alias("_eb"))
+    summary = summary or bucket_summary(trades, bucket_seconds)
+    edge = summary.select("symbol", F.col("bucket").alias("_bk"), F.col("first").alias("_ef"), F.col("last").alias("_eb"))
     struct_type = edge.schema["_ef"].dataType
     marks = probe_buckets.select("symbol", "_bk", F.lit(None).cast(struct_type).alias("_ef"),
                                  F.lit(None).cast(struct_type).alias("_eb"), F.lit(1).alias("_mk"))
@@ -128,10 +174,11 @@ def _both_ways(trades: DataFrame, probes: DataFrame, bucket_seconds: int) -> Dat
                       b["trade_id"].alias("b_id"), b["trade_time"].alias("b_t"))
 
 
-def nearest(trades: DataFrame, probes: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def nearest(trades: DataFrame, probes: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
+            summary: DataFrame | None = None) -> DataFrame:
     """The trade closest in time to each probe, ties to the lower ID; only for
     probes whose forward lookup finds a trade. ``diff_ms = trade - target``."""
-    j = _both_ways(trades, probes, bucket_seconds)
+    j = _both_ways(trades, probes, bucket_seconds, summary)
     df_ = F.abs(_diff_micros("f_t", "target_time"))
     db_ = F.abs(_diff_micros("b_t", "target_time"))
     take_b = F.col("b_id").isNotNull() & ((db_ < df_) | ((db_ == df_) & (F.col("b_id") < F.col("f_id"))))
@@ -143,7 +190,7 @@ def nearest(trades: DataFrame, probes: DataFrame, bucket_seconds: int = BUCKET_S
 
 
 def around(trades: DataFrame, probes: DataFrame, before: int = 5, after: int = 5,
-           bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+           bucket_seconds: int = BUCKET_SECONDS, summary: DataFrame | None = None) -> DataFrame:
     """The ``before + after + 1`` trades nearest each probe, ranked by
     (|trade_time - target|, trade_id), with the signed offset in seconds
     rounded half-even to 2 places. Probes without a forward match give none.
@@ -162,22 +209,8 @@ def around(trades: DataFrame, probes: DataFrame, before: int = 5, after: int = 5
         "_bk", _bucket("trade_time", bucket_seconds))
     p = probes.select("probe_id", "symbol", "target_time").withColumn("_bk", _bucket("target_time", bucket_seconds))
 
-    # Small per-symbol table of non-empty buckets (with counts) and probe
-    # buckets (null count, ordered first within a bucket).
-    counts = t.groupBy("symbol", "_bk").agg(F.count(F.lit(1)).alias("_n"))
-    marks = p.select("symbol", "_bk").distinct().withColumn("_n", F.lit(None).cast("bigint"))
-    w = Window.partitionBy("symbol").orderBy("_bk", F.col("_n").asc_nulls_first())
-    before_row = w.rowsBetween(Window.unboundedPreceding, -1)
-    table = counts.unionByName(marks).select(
-        "symbol", "_bk", "_n",
-        F.count("_n").over(before_row).alias("_o"),
-        F.coalesce(F.sum("_n").over(before_row), F.lit(0)).alias("_base"),
-        F.sum("_n").over(Window.partitionBy("symbol")).alias("_total"))
-    buckets = table.filter(F.col("_n").isNotNull()).select(
-        "symbol", "_bk", (F.col("_o") + 1).alias("_ord"), "_base")
-    at_probe = table.filter(F.col("_n").isNull()).select("symbol", "_bk", "_o", "_base", "_total")
-    near = (at_probe.select("symbol", F.explode(F.sequence(F.col("_o") + 1 - k, F.col("_o") + 1 + k)).alias("_ord"))
-            .distinct().join(buckets, ["symbol", "_ord"]).select("symbol", "_bk"))
+    buckets, at_probe = _numbered_buckets(summary or bucket_summary(trades, bucket_seconds), probes, bucket_seconds)
+    near = _within(buckets, at_probe, k)
 
     tn = t.join(near, ["symbol", "_bk"], "left_semi").join(buckets.select("symbol", "_bk", "_base"), ["symbol", "_bk"])
     pn = p.join(at_probe, ["symbol", "_bk"])
@@ -228,13 +261,14 @@ def with_latest_price(points: DataFrame, trades: DataFrame, key: str, time: str,
         F.col("symbol").alias("_symbol"), F.col("trade_time").alias("_t"), F.col("trade_id").alias("_id"),
         F.col("price").alias("_price"), _bucket("trade_time", bucket_seconds).alias("_bk"))
     own = points.withColumn("_symbol", F.col(key)).withColumn("_t", F.col(time)).withColumn("_bk", _bucket(time, bucket_seconds))
-    both = priced.withColumn("_point", F.lit(0)).unionByName(own.withColumn("_point", F.lit(1)), allowMissingColumns=True)
+    asked = own.select("_symbol", "_bk").distinct()
+    scanned = priced.join(asked, ["_symbol", "_bk"], "left_semi")  # only buckets with a point are sorted
+    both = scanned.withColumn("_point", F.lit(0)).unionByName(own.withColumn("_point", F.lit(1)), allowMissingColumns=True)
     # Trades of a point's own time come before it.
     so_far = Window.partitionBy("_symbol", "_bk").orderBy("_t", "_point", "_id").rowsBetween(Window.unboundedPreceding, 0)
     found = both.withColumn("_here", F.last("_price", ignorenulls=True).over(so_far)).filter("_point = 1")
 
     close = priced.groupBy("_symbol", "_bk").agg(F.max(F.struct("_t", "_id", "_price"))["_price"].alias("_close"))
-    asked = own.select("_symbol", "_bk").distinct()
     earlier = Window.partitionBy("_symbol").orderBy("_bk", F.col("_close").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
     # A bucket's points are ordered before its own closing price.
     before = (close.unionByName(asked, allowMissingColumns=True)

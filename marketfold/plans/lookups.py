@@ -12,6 +12,7 @@ from marketfold.operators.bars import build_bars
 from marketfold.operators.trades import trades_first_arrival
 from marketfold.plans.bars import hourly_bars
 from marketfold.session import materialize
+from marketfold.sinks.time_index import trades_near
 from marketfold.sources import archive, tables
 
 
@@ -19,25 +20,39 @@ def _trades(spark, data_dir) -> DataFrame:
     return trades_first_arrival(tables.spot_trades(spark, data_dir))
 
 
-def _lookup_trades(spark, data_dir) -> DataFrame:
-    """The deduplicated trades a lookup scans more than once, materialised."""
-    t = _trades(spark, data_dir).select("symbol", "trade_id", "trade_time", "price", "qty")
-    return materialize(t)
+def _lookup_side(spark, data_dir, probes, history, reach=0):
+    """The trades to look in and, from a kept ``history``, the summary of its buckets.
 
+    A history has one row per trade, as ``trade_history_resume`` and the trade streams keep
+    it; only its files with trades near a probe are read. Without one, all stored batches
+    are deduplicated."""
+    if history is not None:
+        return trades_near(spark, history, probes, reach)
+    return _trades(spark, data_dir).select("symbol", "trade_id", "trade_time", "price", "qty"), None
 
-def trade_id_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per probe, the first trade at or after its target time."""
-    return J.forward_asof(_lookup_trades(spark, data_dir), tables.probes(spark, data_dir))
 
+def trade_id_at_time(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Per probe, the first trade at or after its target time, from ``history`` or the stored batches."""
+    probes = tables.probes(spark, data_dir)
+    trades, summary = _lookup_side(spark, data_dir, probes, history)
+    return J.forward_asof(trades, probes, summary=summary)
 
-def nearest_trade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per probe, the trade closest in time (ties to the lower ID)."""
-    return J.nearest(_lookup_trades(spark, data_dir), tables.probes(spark, data_dir))
 
+def nearest_trade(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Per probe, the trade closest in time (ties to the lower ID), from ``history`` or the stored batches."""
+    probes = tables.probes(spark, data_dir)
+    trades, summary = _lookup_side(spark, data_dir, probes, history)
+    return J.nearest(trades, probes, summary=summary)
 
-def trades_around_time(spark: SparkSession, data_dir: str, before: int = 5, after: int = 5) -> DataFrame:
-    """Per probe, the before + after + 1 nearest trades with signed offsets."""
-    return J.around(_lookup_trades(spark, data_dir), tables.probes(spark, data_dir), before, after)
+
+def trades_around_time(spark: SparkSession, data_dir: str, before: int = 5, after: int = 5,
+                       history: str | None = None) -> DataFrame:
+    """Per probe, the before + after + 1 nearest trades with signed offsets, from ``history`` or the stored batches."""
+    probes = tables.probes(spark, data_dir)
+    trades, summary = _lookup_side(spark, data_dir, probes, history, before + after + 1)
+    if history is None:
+        trades = materialize(trades)  # many branches of the plan read them
+    return J.around(trades, probes, before, after, summary=summary)
 
 
 def _matched(spark, data_dir) -> DataFrame:
