@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.functions.times import LOCAL_TZ, local_date, local_text, parse_local_text, cut_to_millis
+from marketfold.operators import aggtrades
 from marketfold.operators import audit as A
 from marketfold.operators import trades as T
-from marketfold.operators.aggtrades import build_agg_trades as _build_agg_trades
 from marketfold.operators.dedup import RESPONSE_ARRIVAL, TRADE_ARRIVAL, first_arrival, prefer_millis
 from marketfold.operators.ranges import split_time_ranges as _split
 from marketfold.plans.ingest import page_trades
@@ -284,4 +284,21 @@ def split_time_ranges(spark: SparkSession, data_dir: str, width_seconds: int = 3
 
 def build_agg_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate trades as runs of equal time, price and side."""
-    return _build_agg_trades(_dedup(spark, data_dir))
+    return aggtrades.build_agg_trades(_dedup(spark, data_dir))
+
+
+def agg_trade_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Aggregate trades kept in ``target`` and brought up to the stored trades.
+
+    Only trades beyond each symbol's last stored ID are aggregated; a run that was the last
+    one may go on with them, and is then appended again as a whole; stored files never change."""
+    target = target or fresh_path(spark, "agg-trades")
+    trades = _dedup(spark, data_dir)
+    stored = store.read_if_exists(spark, target)
+    if stored is None:
+        new = aggtrades.build_agg_trades(trades)
+    else:
+        last = stored.groupBy("symbol").agg(F.max_by(F.struct(*aggtrades.RUN_COLUMNS), "last_trade_id").alias("_run")).select("_run.*")
+        new = aggtrades.later_runs(last, trades)
+    new.write.mode("append").parquet(target)
+    return aggtrades.latest_runs(store.read_as(new, target))
