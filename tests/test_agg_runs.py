@@ -9,6 +9,7 @@ import pytest
 
 from marketfold.operators.aggtrades import build_agg_trades
 from marketfold.plans import trades as jobs
+from tests.conftest import data_dir
 
 T0 = dt.datetime(2025, 11, 1)
 STORED = ("symbol string, trade_id long, trade_time timestamp, price decimal(18,8), qty decimal(26,8), quote_qty decimal(26,8), "
@@ -52,3 +53,11 @@ def test_a_run_goes_on_with_a_later_load(spark, scratch):
         assert sorted((tuple(r) for r in found), key=lambda r: r[:2]) == _plain(known)
     # The last load brought nothing new.
     assert spark.read.parquet(target).count() < len(_plain(rows)) + 3 * len(loads)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_kept_runs_equal_runs_built_at_once(spark, scratch, sf):
+    expected = sorted(map(str, jobs.build_agg_trades(spark, data_dir(sf)).collect()))
+    for _ in range(2):  # the second load finds nothing new
+        assert sorted(map(str, jobs.agg_trade_history(spark, data_dir(sf), f"{scratch}/runs").collect())) == expected
+    assert spark.read.parquet(f"{scratch}/runs").count() == len(expected)
