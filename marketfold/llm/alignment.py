@@ -47,7 +47,7 @@ class Aligner:
     """Both tokenizers of a worker, with tables by id of what is needed for each token."""
 
     def __init__(self, byte_path: str, piece_path: str):
-        self.encode_a = tokens.Encoder(byte_path, special=False).encode
+        self.encode_a = tokens.Encoder(byte_path, special=False).encode_all
         self.pieces = Pieces(piece_path)
         shown = {c: b for b, c in enumerate(tokens.SHOWN)}
         vocabulary = self.vocabulary(byte_path)
@@ -67,8 +67,8 @@ class Aligner:
     def ids(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of A and B for each text; none where their bytes are not the text's."""
         out = []
-        for text, b in zip(texts, self.pieces.encode(texts)):
-            both = np.frombuffer(self.encode_a(f" {text}"), "<u4")[:-1].astype(np.int64), np.array(b, np.int64)
+        for text, a, b in zip(texts, self.encode_a(pa.array([f" {text}" for text in texts], pa.string())), self.pieces.encode(texts)):
+            both = np.frombuffer(a, "<u4")[:-1].astype(np.int64), np.array(b, np.int64)
             whole = f" {text}".encode()
             if not text or any(b"".join(table[ids].tolist()) != whole for table, ids in zip(self.bytes, both)):
                 both = np.zeros(0, np.int64), np.zeros(0, np.int64)

@@ -38,9 +38,9 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str) -> bytes:
     """A zstandard dictionary from the id arrays of a bounded sample; empty if they are too few to train on."""
 
     def serialized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokens.encoder(tokenizer_path).encode
+        encode = tokens.encoder(tokenizer_path).encode_all
         for batch in tables.parts(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([encode(t)[:SAMPLE_BYTES] for t in batch.column(0).to_pylist()], pa.binary())], names=["ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([ids[:SAMPLE_BYTES] for ids in encode(batch.column(0))], pa.binary())], names=["ids"])
 
     drawn = docs.select("text").orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS)
     samples = [bytes(row.ids) for row in drawn.mapInArrow(serialized, "ids binary").collect()]
@@ -69,7 +69,7 @@ def write(docs: DataFrame, path: str, tokenizer_path: str) -> None:
     key = _key(dictionary)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokens.encoder(tokenizer_path).encode
+        encode = tokens.encoder(tokenizer_path).encode_all
         press = zstandard.ZstdCompressor(level=LEVEL, **_frames(dictionary)).compress
         part, shard, start = TaskContext.get().partitionId(), 0, 0
         ids, lengths, frames = [], [], []
@@ -85,8 +85,7 @@ def write(docs: DataFrame, path: str, tokenizer_path: str) -> None:
             return pa.RecordBatch.from_pylist([row], schema=_SHARD_TYPES)
 
         for batch in tables.parts(batches):
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                serialized = encode(text.as_py())
+            for doc_id, serialized in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 ids.append(doc_id)
                 lengths.append(len(serialized) // 4)
                 frames.append(press(serialized))
