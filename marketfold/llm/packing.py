@@ -136,11 +136,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokens.encoder(tokenizer_path).encode
+        encode = tokens.encoder(tokenizer_path).encode_all
         for batch in tables.parts(batches):
             rows = []
-            for copy_id, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                ids = encode(text.as_py())
+            for copy_id, doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), encode(batch.column(2))):
                 n = len(ids) // 4
                 start, end = 0, n % capacity or min(n, capacity)
                 for piece in range(-(-n // capacity)):
